@@ -197,3 +197,17 @@ def rare_domain_bursts(v: DataFrame, max_days: int = 2, min_queries: int = 100)
         (F.col("active_days") <= F.lit(max_days)) & (F.col("total_queries") >= F.lit(min_queries))
     )
 
+
+
+def heavy_hitter_domains(logs: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most queried cleaned domains over all time (each id once, NULL domain left out).
+
+    The counts are exact, which meets any error allowance: the grouped
+    count combines map-side, so one row per (task, cleaned domain) crosses
+    the network, and the final top-k is taken per partition before a
+    bounded merge. ``est_count`` is a double so a sketch could replace it.
+    """
+    lg = distinct_logs(logs.select("id", "domain")).where(F.col("domain").isNotNull())
+    counts = lg.groupBy(clean_domain("domain").alias("clean_domain")).agg(_COUNT.alias("n"))
+    top = counts.orderBy(F.desc("n"), F.asc("clean_domain")).limit(int(k))
+    return top.select("clean_domain", F.col("n").cast("double").alias("est_count"))

@@ -75,24 +75,39 @@ def _stitched(segments: DataFrame, keys: Sequence[str], gap_seconds: int) -> Dat
     )
 
 
-def retry_sessions(
+def bucket_rows(
     v: DataFrame,
     keys: Sequence[str] = ("device", "domain"),
-    gap_seconds: int = 300,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     time_col: str = "date_time",
     order_col: str = "id",
 ) -> DataFrame:
-    """Split each group's queries into sessions broken by idle gaps of ``gap_seconds`` or more.
+    """View rows with their group keys, wall-clock seconds ``_t`` and bucket ``_b``."""
+    return _keyed_rows(v, list(keys), bucket_seconds, time_col, order_col)
 
-    Sessions are numbered from 1 in time order. ``session_gap`` and
-    ``avg_gap_sec`` cover the gaps of the session's rows including the idle
-    gap before it, rounded half away from zero; both are NULL for a
-    one-row first session. Tied times share a session.
+
+def bucket_segments(
+    rows: DataFrame,
+    keys: Sequence[str] = ("device", "domain"),
+    gap_seconds: int = 300,
+    time_col: str = "date_time",
+    order_col: str = "id",
+) -> DataFrame:
+    """Collapse bucketed rows into runs without a break, one row per (group, bucket, run).
+
+    A bucket's segments depend only on that bucket's rows, so an
+    incremental job can recompute just the buckets that received rows.
     """
     keys = list(keys)
-    rows = _inner_gaps(_keyed_rows(v, keys, bucket_seconds, time_col, order_col), keys, order_col, gap_seconds)
-    seg = _stitched(_segments(rows, keys, time_col, gap_seconds), keys, gap_seconds)
+    return _segments(_inner_gaps(rows, keys, order_col, gap_seconds), keys, time_col, gap_seconds)
+
+
+def sessions_from_segments(
+    segments: DataFrame, keys: Sequence[str] = ("device", "domain"), gap_seconds: int = 300
+) -> DataFrame:
+    """Stitch bucket segments across bucket edges into numbered sessions."""
+    keys = list(keys)
+    seg = _stitched(segments, keys, gap_seconds)
     lead = F.col("_lead")
     s = seg.groupBy(*keys, "session_num").agg(
         F.min("_start").alias("session_start"),
@@ -117,6 +132,26 @@ def retry_sessions(
     )
 
 
+def retry_sessions(
+    v: DataFrame,
+    keys: Sequence[str] = ("device", "domain"),
+    gap_seconds: int = 300,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    time_col: str = "date_time",
+    order_col: str = "id",
+) -> DataFrame:
+    """Split each group's queries into sessions broken by idle gaps of ``gap_seconds`` or more.
+
+    Sessions are numbered from 1 in time order. ``session_gap`` and
+    ``avg_gap_sec`` cover the gaps of the session's rows including the idle
+    gap before it, rounded half away from zero; both are NULL for a
+    one-row first session. Tied times share a session.
+    """
+    rows = bucket_rows(v, keys, bucket_seconds, time_col, order_col)
+    seg = bucket_segments(rows, keys, gap_seconds, time_col, order_col)
+    return sessions_from_segments(seg, keys, gap_seconds)
+
+
 def query_cadence(
     v: DataFrame,
     keys: Sequence[str] = ("device", "domain"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnsight.operators import domains, sessions
+from dnsight.operators import domains, inference, sessions
 from dnsight.plans import common
 
 # Device and date of the printer's retry storm, the case the per-domain
@@ -80,3 +80,12 @@ def retry_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.query_cadence(common.view(spark, data_dir))
+
+
+def heavy_hitter_domains(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return domains.heavy_hitter_domains(common.logs(spark, data_dir), k)
+
+
+def device_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed category and family for client addresses without a labelled device row."""
+    return inference.infer_device_types(common.logs(spark, data_dir), common.devices(spark, data_dir))
