@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dnsight.functions import timeutil as tu
@@ -17,7 +17,8 @@ from dnsight.operators.enrich import distinct_logs, exclude_devices, status_look
 
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
-_COUNT = F.count(F.lit(1))
+def _count() -> Column:
+    return F.count(F.lit(1))
 
 
 def device_list(v: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def activity_by_dow_hour(v: DataFrame, exclude: Sequence[str] = ("Smart Plug",))
     c = exclude_devices(with_calendar(v), exclude)
     return (
         c.groupBy("dow", "hour")
-        .agg(_COUNT.alias("count"))
+        .agg(_count().alias("count"))
         .select("count", "hour", "dow")
         .orderBy("dow", "hour")
     )
@@ -78,7 +79,7 @@ def slot_drilldown_daily(v: DataFrame, dow: int = 1, hour: int = 7) -> DataFrame
     c = with_calendar(v).where((F.col("dow") == F.lit(dow)) & (F.col("hour") == F.lit(hour)))
     return (
         c.groupBy("device", "date")
-        .agg(_COUNT.alias("num_queries"))
+        .agg(_count().alias("num_queries"))
         .orderBy("date", F.asc_nulls_last("device"))
     )
 
@@ -88,7 +89,7 @@ def slot_drilldown_hourly(v: DataFrame, dow: int = 1, hours: tuple[int, int] = (
     c = with_calendar(v).where((F.col("dow") == F.lit(dow)) & F.col("hour").between(*hours))
     return (
         c.groupBy("device", "date", "hour")
-        .agg(_COUNT.alias("num_queries"))
+        .agg(_count().alias("num_queries"))
         .orderBy(F.asc_nulls_last("device"), "date", "hour")
     )
 
@@ -106,7 +107,7 @@ def device_hourly_profile(v: DataFrame, device: str = "Smart Plug") -> DataFrame
     c = with_calendar(v.where(F.col("friendly_name") == F.lit(device)))
     return (
         c.groupBy(F.col("date").alias("day"), "hour")
-        .agg(_COUNT.alias("num_count"))
+        .agg(_count().alias("num_count"))
         .orderBy("day", "hour")
     )
 
@@ -133,7 +134,7 @@ def device_full_history(
             tu.local_date(t).alias("date"), F.hour(t).alias("hour"), tu.day_of_week(t).alias("dow")
         )
         .groupBy("date", "hour", "dow")
-        .agg(_COUNT.alias("query_count"))
+        .agg(_count().alias("query_count"))
         .orderBy("date", "hour")
     )
 
@@ -147,7 +148,7 @@ def busy_hours(
     c = with_calendar(v.where(F.col("friendly_name").isin(list(devices))))
     return (
         c.groupBy("device", F.col("date").alias("day"), "hour")
-        .agg(_COUNT.alias("num_queries"))
+        .agg(_count().alias("num_queries"))
         .where(F.col("num_queries") > F.lit(threshold))
         .orderBy("device", "day", "hour")
     )
@@ -157,7 +158,7 @@ def blocked_share(v: DataFrame) -> DataFrame:
     """Per device, how queries split across blocked, permitted, error, n/a and unknown results."""
     r = F.col("query_result")
     g = v.groupBy(F.col("friendly_name").alias("device")).agg(
-        _COUNT.alias("total_queries"),
+        _count().alias("total_queries"),
         F.count_if(r == "blocked").alias("blocked"),
         F.count_if(r == "permitted").alias("permitted"),
         F.count_if(r == "error").alias("error"),
@@ -178,7 +179,7 @@ def outage_hours(
         .groupBy("day_hour")
         .agg(
             F.count_if(outage).alias("outage_queries"),
-            _COUNT.alias("total_queries"),
+            _count().alias("total_queries"),
             F.count_distinct(F.when(outage, F.col("client"))).alias("clients"),
         )
         .where(F.col("outage_queries") > 0)

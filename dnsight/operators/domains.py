@@ -7,7 +7,7 @@ raw name cut before its first local search label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dnsight.functions import timeutil as tu
@@ -15,7 +15,8 @@ from dnsight.functions.domains import DEVICE_RULES, DOMAIN_RULES, clean_domain,
 from dnsight.operators.enrich import distinct_logs
 from dnsight.operators.topk import top_k_per_group
 
-_COUNT = F.count(F.lit(1))
+def _count() -> Column:
+    return F.count(F.lit(1))
 
 
 def clean_domains(logs: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def _named_clean(v: DataFrame) -> DataFrame:
 def new_destinations(v: DataFrame, since: str = "2026-03-15") -> DataFrame:
     """Cleaned domains whose first contact by a device falls on or after ``since``."""
     g = _named_clean(v).groupBy("device", "clean_domain").agg(
-        F.min("date_time").alias("first_seen"), _COUNT.alias("total_queries")
+        F.min("date_time").alias("first_seen"), _count().alias("total_queries")
     )
     return g.where(tu.local_date("first_seen") >= tu.date_literal(since)).orderBy(
         "first_seen", "device", "clean_domain"
@@ -64,7 +65,7 @@ def client_fingerprint(logs: DataFrame, k: int = 5) -> DataFrame:
     lg = distinct_logs(logs.select("id", "client", "domain"))
     lg = lg.where(F.col("client").isNotNull() & F.col("domain").isNotNull())
     pairs = lg.groupBy("client", clean_domain("domain").alias("clean_domain")).agg(
-        _COUNT.alias("num_queries")
+        _count().alias("num_queries")
     )
     ranked = top_k_per_group(
         pairs,
@@ -88,7 +89,7 @@ def unregistered_clients(logs: DataFrame, devices: DataFrame, tz: str = tu.DEFAU
         lg.withColumn("_t", t)
         .groupBy("client")
         .agg(
-            _COUNT.alias("num_queries"),
+            _count().alias("num_queries"),
             F.count_distinct("domain").alias("distinct_domains"),
             F.min("_t").alias("first_seen"),
             F.max("_t").alias("last_seen"),
@@ -106,7 +107,7 @@ def top_domains(v: DataFrame, device: str = "3D-Printer", date: str = "2026-04-0
     d = _one_device(v, device).where(tu.local_date("date_time") == tu.date_literal(date))
     return (
         d.groupBy("domain")
-        .agg(_COUNT.alias("num_queries"))
+        .agg(_count().alias("num_queries"))
         .orderBy(F.desc("num_queries"), F.asc_nulls_last("domain"))
     )
 
@@ -121,7 +122,7 @@ def _span(d: DataFrame) -> DataFrame:
     g = d.agg(
         F.min("date_time").alias("first_ping"),
         F.max("date_time").alias("last_ping"),
-        _COUNT.alias("total_queries"),
+        _count().alias("total_queries"),
     )
     secs = F.timestamp_diff("SECOND", F.col("first_ping"), F.col("last_ping"))
     return g.withColumn("duration_hours", (secs / F.lit(3600.0)).cast("double"))
@@ -148,7 +149,7 @@ def domain_hourly(
 def _hourly(d: DataFrame) -> DataFrame:
     return (
         d.groupBy(tu.hour_start("date_time").alias("hour"))
-        .agg(_COUNT.alias("queries"))
+        .agg(_count().alias("queries"))
         .orderBy("hour")
     )
 
@@ -166,7 +167,7 @@ def domain_daily_counts(v: DataFrame, device: str = "3D-Printer") -> DataFrame:
     d = _one_device(v, device)
     return (
         d.groupBy(tu.local_date("date_time").alias("date"), "domain")
-        .agg(_COUNT.alias("num_queries"))
+        .agg(_count().alias("num_queries"))
         .orderBy("date", F.asc_nulls_last("domain"))
     )
 
@@ -177,7 +178,7 @@ def domain_stats(v: DataFrame, device: str = "3D-Printer", rules=DOMAIN_RULES) -
         clean_domain("domain").alias("clean_domain"), tu.local_date("date_time").alias("date")
     )
     g = d.groupBy("clean_domain").agg(
-        _COUNT.alias("total_queries"), F.count_distinct("date").alias("active_days")
+        _count().alias("total_queries"), F.count_distinct("date").alias("active_days")
     )
     return g.withColumn("category", first_match("clean_domain", rules)).orderBy(
         F.desc("total_queries"), F.asc_nulls_last("clean_domain")
@@ -188,7 +189,7 @@ def rare_domain_bursts(v: DataFrame, max_days: int = 2, min_queries: int = 100)
     """Heavy traffic from a device to a cleaned domain seen on very few dates."""
     d = _named_clean(v).withColumn("date", tu.local_date("date_time"))
     g = d.groupBy("device", "clean_domain").agg(
-        _COUNT.alias("total_queries"),
+        _count().alias("total_queries"),
         F.count_distinct("date").alias("active_days"),
         F.min("date_time").alias("first_seen"),
         F.max("date_time").alias("last_seen"),
@@ -208,6 +209,6 @@ def heavy_hitter_domains(logs: DataFrame, k: int = 20) -> DataFrame:
     bounded merge. ``est_count`` is a double so a sketch could replace it.
     """
     lg = distinct_logs(logs.select("id", "domain")).where(F.col("domain").isNotNull())
-    counts = lg.groupBy(clean_domain("domain").alias("clean_domain")).agg(_COUNT.alias("n"))
+    counts = lg.groupBy(clean_domain("domain").alias("clean_domain")).agg(_count().alias("n"))
     top = counts.orderBy(F.desc("n"), F.asc("clean_domain")).limit(int(k))
     return top.select("clean_domain", F.col("n").cast("double").alias("est_count"))

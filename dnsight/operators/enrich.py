@@ -75,17 +75,19 @@ def enriched_queries(
     lg = epoch_prefilter(logs, start, end).select(
         "id", "timestamp", "type", "status", "domain", "client"
     )
-    if dedupe:
-        lg = distinct_logs(lg)
     dev = devices.select("ip", "hwaddr", "name", "friendly_name", "device_type")
     if category is not None:
         dev = dev.where(F.col("device_type") == F.lit(category))
     st = status_lookup(status)
     # The device side is left to the planner: it is broadcast when its size
     # is under the broadcast threshold and shuffled otherwise.
-    joined = lg.join(dev, lg["client"] == dev["ip"], "inner").join(
-        st, lg["status"] == st["status_id"], "left"
-    )
+    joined = lg.join(dev, lg["client"] == dev["ip"], "inner")
+    if dedupe:
+        # Repeated ids are identical rows, so they meet the same device rows;
+        # dropping them after the device filter shuffles only matching rows.
+        # (hwaddr, ip) is unique in the register and ip is fixed by client.
+        joined = joined.dropDuplicates(["id", "hwaddr"])
+    joined = joined.join(st, joined["status"] == st["status_id"], "left")
     out = joined.select(
         "id",
         tu.local_time(F.col("timestamp"), tz).alias("date_time"),

@@ -76,3 +76,61 @@ def outage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.recent_queries(common.logs(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the view and the activity summaries.
+ENRICHED_QUERIES_SQL = common.with_view("SELECT * FROM v")
+CATEGORY_QUERY_COUNT_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS count
+FROM (SELECT DISTINCT ON (id) id, client FROM dns_logs) l
+JOIN network_devices d ON l.client = d.ip AND d.device_type = 'IoT'
+"""
+DEVICE_LIST_SQL = common.with_view("SELECT DISTINCT friendly_name FROM v")
+DEVICE_PRESENCE_SQL = common.with_view(
+    """SELECT client, friendly_name, min(date_time) AS first_query, max(date_time) AS last_query
+FROM v GROUP BY client, friendly_name ORDER BY first_query, client"""
+)
+ACTIVITY_BY_DOW_HOUR_SQL = common.with_view(
+    """SELECT CAST(count(*) AS BIGINT) AS count, hour, dow
+FROM vc WHERE device IS NOT NULL AND device <> 'Smart Plug'
+GROUP BY dow, hour ORDER BY dow, hour"""
+)
+DAILY_COUNTS_SQL = common.with_view(
+    "SELECT device, date, CAST(count(*) AS BIGINT) AS num_queries FROM vc GROUP BY device, date"
+)
+BLOCKED_SHARE_SQL = common.with_view(
+    """SELECT device, total_queries, blocked, permitted, error, not_applicable, unknown_status,
+       100.0 * blocked / total_queries AS blocked_pct
+FROM (
+    SELECT device,
+           CAST(count(*) AS BIGINT) AS total_queries,
+           CAST(count(*) FILTER (WHERE query_result = 'blocked') AS BIGINT) AS blocked,
+           CAST(count(*) FILTER (WHERE query_result = 'permitted') AS BIGINT) AS permitted,
+           CAST(count(*) FILTER (WHERE query_result = 'error') AS BIGINT) AS error,
+           CAST(count(*) FILTER (WHERE query_result = 'n/a') AS BIGINT) AS not_applicable,
+           CAST(count(*) FILTER (WHERE query_result IS NULL) AS BIGINT) AS unknown_status
+    FROM vc GROUP BY device
+)"""
+)
+OUTAGE_HOURS_SQL = """
+WITH l AS (
+    SELECT DISTINCT ON (id) id, status, client,
+           date_trunc('hour', CAST(timezone('America/Chicago', to_timestamp("timestamp")) AS TIMESTAMP)) AS day_hour
+    FROM dns_logs
+),
+h AS (
+    SELECT day_hour,
+           CAST(count(*) FILTER (WHERE status IN (15, 17)) AS BIGINT) AS outage_queries,
+           CAST(count(*) AS BIGINT) AS total_queries,
+           CAST(count(DISTINCT client) FILTER (WHERE status IN (15, 17)) AS BIGINT) AS clients
+    FROM l GROUP BY day_hour
+)
+SELECT day_hour, outage_queries, total_queries, clients,
+       CAST(outage_queries AS DOUBLE) / total_queries AS share
+FROM h WHERE outage_queries > 0
+"""
+BUSY_HOURS_SQL = common.with_view(
+    """SELECT device, date AS day, hour, CAST(count(*) AS BIGINT) AS num_queries
+FROM vc WHERE device IN ('Garage Door Opener', 'Blink Camera', 'Oven')
+GROUP BY device, date, hour HAVING count(*) > 10 ORDER BY device, day, hour"""
+)

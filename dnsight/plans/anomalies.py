@@ -75,3 +75,38 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iterative_anomaly_refinement(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.iterative_refinement(_hourly(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the hourly series and its z-score flags.
+_HOURLY_CTE = """,
+hourly AS (
+    SELECT friendly_name AS device, date_trunc('hour', date_time) AS day_hour,
+           CAST(count(*) AS BIGINT) AS num_queries
+    FROM v GROUP BY ALL
+),
+scored AS (
+    SELECT device, day_hour, num_queries,
+           CASE WHEN device IS NULL OR sd = 0 THEN NULL
+                ELSE (num_queries - mean) / sd END AS zscore
+    FROM (SELECT *, avg(num_queries) OVER (PARTITION BY device) AS mean,
+                 stddev_pop(num_queries) OVER (PARTITION BY device) AS sd
+          FROM hourly)
+),
+flagged AS (SELECT * FROM scored WHERE zscore >= 3)
+"""
+
+HOURLY_COUNTS_SQL = common.with_view(_HOURLY_CTE + "SELECT * FROM hourly")
+HOURLY_ZSCORES_SQL = common.with_view(_HOURLY_CTE + "SELECT * FROM scored")
+ANOMALOUS_HOURS_SQL = common.with_view(_HOURLY_CTE + "SELECT * FROM flagged")
+ANOMALY_SCOPE_SQL = common.with_view(
+    _HOURLY_CTE
+    + """SELECT CAST(count(DISTINCT device) AS BIGINT) AS device,
+       CAST(count(DISTINCT day_hour) AS BIGINT) AS day_hour,
+       CAST(count(DISTINCT num_queries) AS BIGINT) AS num_queries,
+       CAST(count(DISTINCT round(zscore, 6)) AS BIGINT) AS zscore
+FROM flagged"""
+)
+ANOMALIES_PER_DEVICE_SQL = common.with_view(
+    _HOURLY_CTE
+    + "SELECT device, CAST(count(*) AS BIGINT) AS num_anomalies FROM flagged GROUP BY device"
+)

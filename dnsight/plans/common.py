@@ -39,3 +39,32 @@ def write_read(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to ``path`` and return the table read back, cutting the lineage."""
     df.write.mode("errorifexists").format(fmt).save(path)
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the enriched view, written as CTEs that the per-query SQL builds on.
+# ``v`` is the view; ``vc`` adds device, date, hour and dow.
+VIEW_CTES_SQL = """
+logs1 AS (SELECT DISTINCT ON (id) * FROM dns_logs),
+status1 AS (SELECT DISTINCT ON (status_id) status_id, result FROM status_codes),
+v AS (
+    SELECT * FROM (
+        SELECT l.id,
+               CAST(timezone('America/Chicago', to_timestamp(l."timestamp")) AS TIMESTAMP) AS date_time,
+               l.type, s.result AS query_result, l.domain, l.client,
+               d.hwaddr, d.name, d.friendly_name, d.device_type
+        FROM logs1 l
+        JOIN network_devices d ON l.client = d.ip AND d.device_type = 'IoT'
+        LEFT JOIN status1 s ON l.status = s.status_id
+    ) WHERE date_time BETWEEN TIMESTAMP '2026-03-01 00:00:00' AND TIMESTAMP '2026-04-26 00:00:00'
+),
+vc AS (
+    SELECT *, friendly_name AS device, CAST(date_time AS DATE) AS date,
+           CAST(hour(date_time) AS INTEGER) AS hour, CAST(dayofweek(date_time) AS INTEGER) AS dow
+    FROM v
+)"""
+
+
+def with_view(body: str) -> str:
+    """Reference SQL: ``body`` run after the enriched-view CTEs."""
+    return f"WITH {VIEW_CTES_SQL}\n{body}"

@@ -89,3 +89,12 @@ def heavy_hitter_domains(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
 def device_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed category and family for client addresses without a labelled device row."""
     return inference.infer_device_types(common.logs(spark, data_dir), common.devices(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the raw-domain summaries over the view.
+DEVICE_DOMAINS_SQL = common.with_view("SELECT DISTINCT device, domain FROM vc")
+TOP_DOMAINS_SQL = common.with_view(
+    """SELECT domain, CAST(count(*) AS BIGINT) AS num_queries
+FROM vc WHERE device = '3D-Printer' AND date = DATE '2026-04-06'
+GROUP BY domain ORDER BY num_queries DESC, domain"""
+)
