@@ -134,3 +134,59 @@ BUSY_HOURS_SQL = common.with_view(
 FROM vc WHERE device IN ('Garage Door Opener', 'Blink Camera', 'Oven')
 GROUP BY device, date, hour HAVING count(*) > 10 ORDER BY device, day, hour"""
 )
+ACTIVITY_HEATMAP_SQL = common.with_view(
+    """, c AS (
+    SELECT CAST(count(*) AS BIGINT) AS n, hour, dow
+    FROM vc WHERE device IS NOT NULL AND device <> 'Smart Plug' GROUP BY dow, hour
+)
+SELECT hour,
+       max(n) FILTER (WHERE dow = 0) AS Sunday, max(n) FILTER (WHERE dow = 1) AS Monday,
+       max(n) FILTER (WHERE dow = 2) AS Tuesday, max(n) FILTER (WHERE dow = 3) AS Wednesday,
+       max(n) FILTER (WHERE dow = 4) AS Thursday, max(n) FILTER (WHERE dow = 5) AS Friday,
+       max(n) FILTER (WHERE dow = 6) AS Saturday
+FROM c GROUP BY hour ORDER BY hour"""
+)
+HOUR_BAND_COMPARISON_SQL = common.with_view(
+    """SELECT date,
+       CAST(count(*) FILTER (WHERE hour BETWEEN 7 AND 9) AS BIGINT) AS pre_spike,
+       CAST(count(*) FILTER (WHERE hour BETWEEN 10 AND 12) AS BIGINT) AS spike,
+       CAST(count(*) FILTER (WHERE hour BETWEEN 13 AND 15) AS BIGINT) AS after_spike
+FROM vc
+WHERE device IS NOT NULL AND device <> 'Smart Plug' AND dow = 0 AND hour BETWEEN 7 AND 15
+GROUP BY date"""
+)
+SLOT_DRILLDOWN_DAILY_SQL = common.with_view(
+    """SELECT device, date, CAST(count(*) AS BIGINT) AS num_queries
+FROM vc WHERE dow = 1 AND hour = 7 GROUP BY device, date ORDER BY date, device"""
+)
+SLOT_DRILLDOWN_HOURLY_SQL = common.with_view(
+    """SELECT device, date, hour, CAST(count(*) AS BIGINT) AS num_queries
+FROM vc WHERE dow = 1 AND hour BETWEEN 16 AND 19
+GROUP BY device, date, hour ORDER BY device, date, hour"""
+)
+DEVICE_SLOT_DRILLDOWN_SQL = common.with_view(
+    """SELECT device, date, hour, CAST(count(*) AS BIGINT) AS num_queries
+FROM vc WHERE device = '3D-Printer' AND dow = 1 AND hour BETWEEN 16 AND 19
+GROUP BY device, date, hour ORDER BY date, hour"""
+)
+DEVICE_HOURLY_PROFILE_SQL = common.with_view(
+    """SELECT date AS day, hour, CAST(count(*) AS BIGINT) AS num_count
+FROM vc WHERE device = 'Smart Plug' GROUP BY date, hour ORDER BY day, hour"""
+)
+DEVICE_FULL_HISTORY_SQL = """
+WITH l AS (
+    SELECT DISTINCT ON (id) id, status, client,
+           CAST(timezone('America/Chicago', to_timestamp("timestamp")) AS TIMESTAMP) AS t
+    FROM dns_logs
+)
+SELECT CAST(l.t AS DATE) AS date, CAST(hour(l.t) AS INTEGER) AS hour,
+       CAST(dayofweek(l.t) AS INTEGER) AS dow, CAST(count(*) AS BIGINT) AS query_count
+FROM l
+JOIN network_devices d ON l.client = d.ip AND d.friendly_name = 'Smart Plug'
+WHERE l.status IN (SELECT status_id FROM status_codes)
+GROUP BY 1, 2, 3 ORDER BY date, hour
+"""
+RECENT_QUERIES_SQL = """
+SELECT DISTINCT ON (id) * FROM dns_logs
+WHERE "timestamp" BETWEEN 1777179600 - 2 * 86400 AND 1777179600
+"""

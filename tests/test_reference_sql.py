@@ -17,6 +17,15 @@ CASES = {
     "blocked_share": (activity.blocked_share, activity.BLOCKED_SHARE_SQL, False),
     "outage_hours": (activity.outage_hours, activity.OUTAGE_HOURS_SQL, False),
     "busy_hours": (activity.busy_hours, activity.BUSY_HOURS_SQL, True),
+    "activity_heatmap": (activity.activity_heatmap, activity.ACTIVITY_HEATMAP_SQL, True),
+    "hour_band_comparison": (activity.hour_band_comparison, activity.HOUR_BAND_COMPARISON_SQL, False),
+    "slot_drilldown_daily": (activity.slot_drilldown_daily, activity.SLOT_DRILLDOWN_DAILY_SQL, True),
+    "slot_drilldown_hourly": (activity.slot_drilldown_hourly, activity.SLOT_DRILLDOWN_HOURLY_SQL, True),
+    "device_slot_drilldown": (activity.device_slot_drilldown, activity.DEVICE_SLOT_DRILLDOWN_SQL, True),
+    "device_hourly_profile": (activity.device_hourly_profile, activity.DEVICE_HOURLY_PROFILE_SQL, True),
+    "device_full_history": (activity.device_full_history, activity.DEVICE_FULL_HISTORY_SQL, True),
+    "recent_queries": (activity.recent_queries, activity.RECENT_QUERIES_SQL, False),
+    "anomalous_device_hours": (anomalies.anomalous_device_hours, anomalies.ANOMALOUS_HOURS_SQL, False),
     "hourly_counts": (anomalies.hourly_counts, anomalies.HOURLY_COUNTS_SQL, False),
     "hourly_zscores": (anomalies.hourly_zscores, anomalies.HOURLY_ZSCORES_SQL, False),
     "anomalous_hours": (anomalies.anomalous_hours, anomalies.ANOMALOUS_HOURS_SQL, False),
