@@ -110,3 +110,36 @@ ANOMALIES_PER_DEVICE_SQL = common.with_view(
     _HOURLY_CTE
     + "SELECT device, CAST(count(*) AS BIGINT) AS num_anomalies FROM flagged GROUP BY device"
 )
+DEVICE_ZSCORE_SERIES_SQL = common.with_view(
+    _HOURLY_CTE
+    + """SELECT * FROM scored
+WHERE device IN ('Digital Photo Frame', '3D-Printer', 'Smart Plug') ORDER BY device, day_hour"""
+)
+ANOMALY_RATE_SQL = common.with_view(
+    _HOURLY_CTE
+    + """, n AS (
+    SELECT (SELECT CAST(count(*) AS BIGINT) FROM flagged) AS flagged,
+           (SELECT CAST(count(*) AS BIGINT) FROM hourly WHERE device IS NOT NULL) AS device_hours
+)
+SELECT flagged, device_hours, 100.0 * flagged / 1343 AS pct_of_window,
+       CASE WHEN device_hours = 0 THEN NULL ELSE 100.0 * flagged / device_hours END AS pct_of_device_hours
+FROM n"""
+)
+NETWORK_WIDE_EVENTS_SQL = common.with_view(
+    _HOURLY_CTE
+    + """, e AS (
+    SELECT day_hour, CAST(count(*) FILTER (WHERE zscore >= 3) AS BIGINT) AS flagged_devices,
+           CAST(count(*) AS BIGINT) AS active_devices
+    FROM scored WHERE device IS NOT NULL GROUP BY day_hour
+)
+SELECT day_hour, flagged_devices, active_devices,
+       CAST(flagged_devices AS DOUBLE) / active_devices AS share
+FROM e WHERE flagged_devices >= 3 AND CAST(flagged_devices AS DOUBLE) / active_devices >= 0.5"""
+)
+THRESHOLD_SWEEP_SQL = common.with_view(
+    _HOURLY_CTE
+    + """SELECT h.device, t.threshold,
+       CAST(count(*) FILTER (WHERE h.num_queries > t.threshold) AS BIGINT) AS flagged_hours
+FROM hourly h CROSS JOIN (SELECT CAST(x AS INTEGER) AS threshold FROM (VALUES (10), (20), (25)) v(x)) t
+WHERE h.device IS NOT NULL GROUP BY h.device, t.threshold"""
+)

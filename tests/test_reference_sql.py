@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from dnsight.plans import activity, anomalies, domains
+from dnsight.plans import activity, anomalies, domains, statistics
 
 CASES = {
     "enriched_queries": (activity.enriched_queries, activity.ENRICHED_QUERIES_SQL, False),
@@ -31,6 +31,13 @@ CASES = {
     "anomalous_hours": (anomalies.anomalous_hours, anomalies.ANOMALOUS_HOURS_SQL, False),
     "anomaly_scope": (anomalies.anomaly_scope, anomalies.ANOMALY_SCOPE_SQL, False),
     "anomalies_per_device": (anomalies.anomalies_per_device, anomalies.ANOMALIES_PER_DEVICE_SQL, False),
+    "device_zscore_series": (anomalies.device_zscore_series, anomalies.DEVICE_ZSCORE_SERIES_SQL, True),
+    "anomaly_rate": (anomalies.anomaly_rate, anomalies.ANOMALY_RATE_SQL, False),
+    "network_wide_events": (anomalies.network_wide_events, anomalies.NETWORK_WIDE_EVENTS_SQL, False),
+    "threshold_sweep": (anomalies.threshold_sweep, anomalies.THRESHOLD_SWEEP_SQL, False),
+    "daily_median_max": (statistics.daily_median_max, statistics.DAILY_MEDIAN_MAX_SQL, True),
+    "device_stats": (statistics.device_stats, statistics.DEVICE_STATS_SQL, True),
+    "sporadic_devices": (statistics.sporadic_devices, statistics.SPORADIC_DEVICES_SQL, False),
     "device_domains": (domains.device_domains, domains.DEVICE_DOMAINS_SQL, False),
     "top_domains": (domains.top_domains, domains.TOP_DOMAINS_SQL, True),
 }
