@@ -146,25 +146,47 @@ def location_overlap_counts(overlap: DataFrame) -> DataFrame:
     return overlap.groupBy("device").agg(F.count(F.lit(1)).alias("num_locations"))
 
 
+# Devices of one place paired against the rest in one join task, at most.
+PAIR_SPLIT = 2000
+
+
 def device_places(destinations: DataFrame) -> DataFrame:
     """Distinct (device, lat, long) of named devices."""
     return destinations.where(F.col("device").isNotNull()).select("device", "lat", "long").distinct()
 
 
-def pairwise_location_overlap(destinations: DataFrame) -> DataFrame:
+def pairwise_location_overlap(destinations: DataFrame, split: int = PAIR_SPLIT) -> DataFrame:
     """For every pair of devices sharing a place: shared places, each side's places, Jaccard.
 
-    The self-join on place emits one row per (pair, shared place); those
-    are counted per pair at once. A place contacted by k devices yields
-    k(k-1)/2 rows, the size of the answer itself.
+    The self-join on place yields one row per (pair, shared place), which
+    is counted per pair in the same stage before any shuffle. A place
+    contacted by k devices yields k(k-1)/2 such rows, no more than the
+    pairs it puts in the answer. So that one busy place does not fall on one task,
+    the left side of a place with more than ``split`` devices is spread
+    over ceil(k / split) salt buckets and the right side is copied to
+    each bucket. Each join task then pairs at most ``split`` devices of a
+    place with that place's others, and every pair is still counted once.
     """
     p = device_places(destinations)
     sizes = p.groupBy("device").agg(F.count(F.lit(1)).alias("places"))
-    x, y = p.alias("x"), p.alias("y")
+    per_place = p.groupBy(F.col("lat").alias("_lat"), F.col("long").alias("_long")).agg(
+        F.count(F.lit(1)).alias("_k")
+    )
+    buckets = F.ceil(F.col("_k") / F.lit(int(split))).cast("int")
+    tagged = p.join(
+        per_place, F.col("lat").eqNullSafe(F.col("_lat")) & F.col("long").eqNullSafe(F.col("_long"))
+    ).select("device", "lat", "long", buckets.alias("_buckets"))
+    x = tagged.select(
+        "device", "lat", "long", F.pmod(F.xxhash64("device"), F.col("_buckets")).alias("_salt")
+    ).alias("x")
+    y = tagged.select(
+        "device", "lat", "long", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_salt")
+    ).alias("y")
     pairs = x.join(
         y,
         (F.col("x.lat").eqNullSafe(F.col("y.lat")))
         & (F.col("x.long").eqNullSafe(F.col("y.long")))
+        & (F.col("x._salt") == F.col("y._salt"))
         & (F.col("x.device") < F.col("y.device")),
         "inner",
     )
