@@ -212,3 +212,31 @@ def heavy_hitter_domains(logs: DataFrame, k: int = 20) -> DataFrame:
     counts = lg.groupBy(clean_domain("domain").alias("clean_domain")).agg(_count().alias("n"))
     top = counts.orderBy(F.desc("n"), F.asc("clean_domain")).limit(int(k))
     return top.select("clean_domain", F.col("n").cast("double").alias("est_count"))
+
+
+def blocked_domains(v: DataFrame) -> DataFrame:
+    """Per device, each cleaned domain the resolver blocked and its share of the device's blocks.
+
+    Rows of the view whose ``query_result`` is ``blocked`` are counted per
+    (device, cleaned domain); ``share`` divides by the device's blocked
+    rows. Device totals come from a grouped sum joined back, not a window,
+    so a device with very many distinct blocked names is not ranked in one
+    task. NULL device and NULL domain are groups of their own. Ordered by
+    device, then blocked count descending, then domain.
+    """
+    b = v.where(F.col("query_result") == F.lit("blocked")).select(
+        F.col("friendly_name").alias("device"), clean_domain("domain").alias("clean_domain")
+    )
+    per = b.groupBy("device", "clean_domain").agg(_count().alias("blocked_queries"))
+    totals = per.groupBy(F.col("device").alias("_device")).agg(
+        F.sum("blocked_queries").alias("_total")
+    )
+    out = per.join(totals, per["device"].eqNullSafe(totals["_device"]), "inner")
+    return out.select(
+        "device",
+        "clean_domain",
+        "blocked_queries",
+        (F.col("blocked_queries") / F.col("_total")).alias("share"),
+    ).orderBy(
+        F.asc_nulls_last("device"), F.desc("blocked_queries"), F.asc_nulls_last("clean_domain")
+    )

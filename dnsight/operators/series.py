@@ -191,3 +191,20 @@ def flagged_device_hours(
 
     v = enriched_queries(logs, status, devices, **view_args)
     return anomalous_hours(with_zscore(hourly_counts(v)), threshold)
+
+
+def seasonal_zscores(h: DataFrame) -> DataFrame:
+    """Score each device-hour against the same device's hours at that weekday and clock hour.
+
+    A plain z-score over a device's whole history flags every routine
+    daily peak (a camera that uploads at 07:00 every morning). Here the
+    baseline is the device's active hours sharing the local weekday (Sunday
+    0) and hour of ``day_hour``: the mean and population deviation within
+    each (device, dow, hour) group. NULL for a NULL device and for groups
+    with zero deviation, as for the plain score.
+    """
+    cal = h.withColumns(
+        {"dow": tu.day_of_week("day_hour"), "hour": F.hour("day_hour").cast("int")}
+    )
+    scored = with_zscore(cal, keys=("device", "dow", "hour"))
+    return scored.select("device", "day_hour", "dow", "hour", "num_queries", "zscore")

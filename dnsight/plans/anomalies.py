@@ -143,3 +143,22 @@ THRESHOLD_SWEEP_SQL = common.with_view(
 FROM hourly h CROSS JOIN (SELECT CAST(x AS INTEGER) AS threshold FROM (VALUES (10), (20), (25)) v(x)) t
 WHERE h.device IS NOT NULL GROUP BY h.device, t.threshold"""
 )
+
+
+def seasonal_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device-hours scored against the device's own weekday-and-hour baseline."""
+    return series.seasonal_zscores(_hourly(spark, data_dir))
+
+
+SEASONAL_ZSCORES_SQL = common.with_view(
+    _HOURLY_CTE
+    + """, cal AS (
+    SELECT *, CAST(dayofweek(day_hour) AS INTEGER) AS dow, CAST(hour(day_hour) AS INTEGER) AS hour
+    FROM hourly
+)
+SELECT device, day_hour, dow, hour, num_queries,
+       CASE WHEN device IS NULL OR sd = 0 THEN NULL ELSE (num_queries - mean) / sd END AS zscore
+FROM (SELECT *, avg(num_queries) OVER (PARTITION BY device, dow, hour) AS mean,
+             stddev_pop(num_queries) OVER (PARTITION BY device, dow, hour) AS sd
+      FROM cal)"""
+)

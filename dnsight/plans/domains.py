@@ -98,3 +98,8 @@ TOP_DOMAINS_SQL = common.with_view(
 FROM vc WHERE device = '3D-Printer' AND date = DATE '2026-04-06'
 GROUP BY domain ORDER BY num_queries DESC, domain"""
 )
+
+
+def blocked_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, the cleaned domains it was blocked from and their share of its blocks."""
+    return domains.blocked_domains(common.view(spark, data_dir))

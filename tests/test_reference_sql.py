@@ -35,6 +35,7 @@ CASES = {
     "anomaly_rate": (anomalies.anomaly_rate, anomalies.ANOMALY_RATE_SQL, False),
     "network_wide_events": (anomalies.network_wide_events, anomalies.NETWORK_WIDE_EVENTS_SQL, False),
     "threshold_sweep": (anomalies.threshold_sweep, anomalies.THRESHOLD_SWEEP_SQL, False),
+    "seasonal_zscores": (anomalies.seasonal_zscores, anomalies.SEASONAL_ZSCORES_SQL, False),
     "daily_median_max": (statistics.daily_median_max, statistics.DAILY_MEDIAN_MAX_SQL, True),
     "device_stats": (statistics.device_stats, statistics.DEVICE_STATS_SQL, True),
     "sporadic_devices": (statistics.sporadic_devices, statistics.SPORADIC_DEVICES_SQL, False),
