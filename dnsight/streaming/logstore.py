@@ -42,7 +42,7 @@ def create_store(spark: SparkSession, store: str, initial: DataFrame | None = No
     """Create the log table at ``store`` if absent, optionally seeded with ``initial`` rows."""
     if initial is None:
         initial = spark.createDataFrame([], DNS_LOGS)
-    rows = with_log_date(initial.select(*LOG_COLUMNS)).dropDuplicates(["id"])
+    rows = clustered_for_write(with_log_date(initial.select(*LOG_COLUMNS)))
     rows = rows.withColumn(BATCH, F.lit(0).cast("long")).select(*STORE_SCHEMA.fieldNames())
     rows.write.mode("ignore").partitionBy(DATE).parquet(store)
 
@@ -57,11 +57,25 @@ def batch_dates(rows: DataFrame) -> list:
     """Distinct ``log_date`` values of a batch.
 
     A batch covers a bounded span of calendar days, so this list stays
-    small whatever the batch volume; it becomes a partition filter.
+    small whatever the batch volume; it becomes a partition filter. Copies
+    of an id share a date, so the raw rows give the same list as the
+    deduplicated ones and no shuffle of whole rows is needed.
     """
     return [r[0] for r in rows.select(DATE).distinct().collect()]
 
 
+def clustered_for_write(rows: DataFrame) -> DataFrame:
+    """Rows range-partitioned on ``(log_date, id)``, each id once.
+
+    Every task then holds a contiguous run of dates, so a load spanning
+    many days writes about one file per task and date boundary instead of
+    one per task and date, and a day holding most rows is split over many
+    tasks by the sampled range bounds. Deduplicating on the same keys
+    reuses that partitioning and leaves rows sorted by date for the writer.
+    """
+    return rows.repartitionByRange(DATE, "id").dropDuplicates([DATE, "id"])
+
+
 def append_new_ids(batch: DataFrame, store: str, batch_id: int) -> list:
     """Append the rows of ``batch`` whose ids the table does not hold yet.
 
@@ -69,7 +83,7 @@ def append_new_ids(batch: DataFrame, store: str, batch_id: int) -> list:
     touched, which callers use to read back what it stored.
     """
     spark = batch.sparkSession
-    rows = with_log_date(batch.select(*LOG_COLUMNS)).dropDuplicates(["id"])
+    rows = with_log_date(batch.select(*LOG_COLUMNS))
     dates = batch_dates(rows)
     if not dates:
         return []
@@ -77,8 +91,12 @@ def append_new_ids(batch: DataFrame, store: str, batch_id: int) -> list:
     if stored.where(F.col(BATCH) == F.lit(batch_id)).limit(1).count():
         return dates
     earlier = stored.where(F.col(BATCH) < F.lit(batch_id)).select(DATE, "id")
-    new = rows.join(earlier, [DATE, "id"], "left_anti")
-    new.withColumn(BATCH, F.lit(batch_id).cast("long")).select(
+    # Copies of an id share a date, so (date, id) identifies a stored id and
+    # the anti-join reads only the partitions of the batch's dates. When
+    # those dates hold nothing yet (a first load of new days) it is skipped.
+    if earlier.limit(1).count():
+        rows = rows.join(earlier, [DATE, "id"], "left_anti")
+    clustered_for_write(rows).withColumn(BATCH, F.lit(batch_id).cast("long")).select(
         *STORE_SCHEMA.fieldNames()
     ).write.mode("append").partitionBy(DATE).parquet(store)
     return dates
