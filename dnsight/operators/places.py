@@ -167,7 +167,10 @@ def pairwise_location_overlap(destinations: DataFrame, split: int = PAIR_SPLIT)
     each bucket. Each join task then pairs at most ``split`` devices of a
     place with that place's others, and every pair is still counted once.
     """
-    p = device_places(destinations)
+    # The distinct (device, place) table feeds three branches; checkpointing
+    # it to the shared folder computes the destinations once and keeps the
+    # salted self-join's lineage short.
+    p = device_places(destinations).checkpoint()
     sizes = p.groupBy("device").agg(F.count(F.lit(1)).alias("places"))
     per_place = p.groupBy(F.col("lat").alias("_lat"), F.col("long").alias("_long")).agg(
         F.count(F.lit(1)).alias("_k")
