@@ -61,6 +61,12 @@ def day_of_week(ntz) -> Column:
     return (F.dayofweek(_col(ntz)) - 1).cast("int")
 
 
+def week_start(date) -> Column:
+    """Monday on or before ``date`` (weeks run Monday to Sunday)."""
+    d = _col(date)
+    return F.date_sub(d, F.pmod(F.dayofweek(d) + F.lit(5), F.lit(7)))
+
+
 def local_date(ntz) -> Column:
     return _col(ntz).cast("date")
 

@@ -192,3 +192,36 @@ def recent_queries(logs: DataFrame, as_of: int = 1777179600, days: int = 2) -> D
     lo = int(as_of) - int(days) * 86400
     kept = logs.where(F.col("timestamp").between(lo, int(as_of)))
     return distinct_logs(kept)
+
+
+def reply_latency_hours(v: DataFrame, codes: Sequence[int] = (15, 17)) -> DataFrame:
+    """Per device and local clock hour: reply times of answered queries beside outage signs.
+
+    ``v`` is the view carrying ``status`` and ``reply_time``. A query is
+    answered when the resolver recorded a reply time. The median and 95th
+    percentile interpolate between ranks over the answered queries only;
+    an hour with none answered keeps its row with NULL times, so outage
+    hours stay visible. A device-hour's percentile buffer holds one entry
+    per distinct reply time, so a busy device costs partial maps on every
+    task, merged per hour, never the raw rows.
+    """
+    t = F.col("reply_time").cast("double")
+    g = v.groupBy(
+        F.col("friendly_name").alias("device"), tu.hour_start("date_time").alias("day_hour")
+    ).agg(
+        _count().alias("queries"),
+        F.count(t).alias("answered"),
+        F.percentile(t, [0.5, 0.95]).alias("_q"),
+        F.max(t).alias("max_reply_sec"),
+        F.count_if(F.col("status").isin(list(codes))).alias("outage_queries"),
+    )
+    return g.select(
+        "device",
+        "day_hour",
+        "queries",
+        "answered",
+        F.col("_q")[0].alias("median_reply_sec"),
+        F.col("_q")[1].alias("p95_reply_sec"),
+        "max_reply_sec",
+        "outage_queries",
+    )

@@ -7,7 +7,7 @@ raw name cut before its first local search label.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsight.functions import timeutil as tu
@@ -240,3 +240,58 @@ def blocked_domains(v: DataFrame) -> DataFrame:
     ).orderBy(
         F.asc_nulls_last("device"), F.desc("blocked_queries"), F.asc_nulls_last("clean_domain")
     )
+
+
+def device_domain_churn(v: DataFrame) -> DataFrame:
+    """Per device and week (Monday start, local dates): how its cleaned domains turn over.
+
+    ``domains`` were queried that week; of them ``new_domains`` for the
+    first time in the window, ``kept_domains`` also the week before, and
+    ``returning_domains`` after at least one silent week.
+    ``dropped_domains`` were queried the week before but not this one, so
+    the week after a device's last active week has a row with
+    ``domains`` 0. Work runs on the distinct (device, domain, week)
+    table: its window groups hold one row per week of one pair.
+    """
+    weeks = (
+        _named_clean(v)
+        .select("device", "clean_domain", tu.week_start(tu.local_date("date_time")).alias("week"))
+        .distinct()
+    )
+    w = Window.partitionBy("device", "clean_domain").orderBy("week")
+    marked = weeks.select(
+        "device",
+        "clean_domain",
+        "week",
+        F.date_diff("week", F.lag("week").over(w)).alias("_since"),
+        F.date_diff(F.lead("week").over(w), "week").alias("_until"),
+    )
+    active = marked.select(
+        "device",
+        "week",
+        F.lit(1).alias("_on"),
+        F.col("_since").isNull().cast("int").alias("_new"),
+        F.col("_since").eqNullSafe(7).cast("int").alias("_kept"),
+        F.coalesce(F.col("_since") > 7, F.lit(False)).cast("int").alias("_back"),
+        F.lit(0).alias("_gone"),
+    )
+    gone = marked.where(F.col("_until").isNull() | (F.col("_until") > 7)).select(
+        "device",
+        F.date_add("week", 7).alias("week"),
+        F.lit(0).alias("_on"),
+        F.lit(0).alias("_new"),
+        F.lit(0).alias("_kept"),
+        F.lit(0).alias("_back"),
+        F.lit(1).alias("_gone"),
+    )
+    return (
+        active.unionByName(gone)
+        .groupBy("device", "week")
+        .agg(
+            F.sum("_on").cast("long").alias("domains"),
+            F.sum("_new").cast("long").alias("new_domains"),
+            F.sum("_kept").cast("long").alias("kept_domains"),
+            F.sum("_back").cast("long").alias("returning_domains"),
+            F.sum("_gone").cast("long").alias("dropped_domains"),
+        )
+    )

@@ -7,6 +7,8 @@ category and a local time window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +65,7 @@ def enriched_queries(
     end: str | None = STUDY_END,
     category: str | None = DEFAULT_CATEGORY,
     dedupe: bool = True,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Logs in local time joined to their status result and device rows.
 
@@ -71,10 +74,10 @@ def enriched_queries(
     row whose ``ip`` equals its ``client``; unmatched rows drop, and a
     shared address gives one row per device row. ``start`` and ``end`` are
     inclusive local wall-clock bounds; ``None`` leaves that side open.
+    ``extra`` names further log columns to carry after the view's own.
     """
-    lg = epoch_prefilter(logs, start, end).select(
-        "id", "timestamp", "type", "status", "domain", "client"
-    )
+    base = ("id", "timestamp", "type", "status", "domain", "client")
+    lg = epoch_prefilter(logs, start, end).select(*base, *[c for c in extra if c not in base])
     dev = devices.select("ip", "hwaddr", "name", "friendly_name", "device_type")
     if category is not None:
         dev = dev.where(F.col("device_type") == F.lit(category))
@@ -99,6 +102,7 @@ def enriched_queries(
         "name",
         "friendly_name",
         "device_type",
+        *[c for c in extra if c not in VIEW_COLUMNS],
     )
     if start is not None:
         out = out.where(F.col("date_time") >= tu.ntz_literal(start))

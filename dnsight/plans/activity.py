@@ -74,6 +74,12 @@ def outage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.outage_hours(common.logs(spark, data_dir))
 
 
+def reply_latency_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reply-time median, 95th percentile and maximum per device-hour, with outage signs."""
+    v = common.view(spark, data_dir, extra=("status", "reply_time"))
+    return activity.reply_latency_hours(v)
+
+
 def recent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.recent_queries(common.logs(spark, data_dir))
 
@@ -190,3 +196,23 @@ RECENT_QUERIES_SQL = """
 SELECT DISTINCT ON (id) * FROM dns_logs
 WHERE "timestamp" BETWEEN 1777179600 - 2 * 86400 AND 1777179600
 """
+REPLY_LATENCY_HOURS_SQL = """
+WITH logs1 AS (SELECT DISTINCT ON (id) * FROM dns_logs),
+vr AS (
+    SELECT * FROM (
+        SELECT d.friendly_name AS device,
+               CAST(timezone('America/Chicago', to_timestamp(l."timestamp")) AS TIMESTAMP) AS date_time,
+               l.status, CAST(l.reply_time AS DOUBLE) AS t
+        FROM logs1 l
+        JOIN network_devices d ON l.client = d.ip AND d.device_type = 'IoT'
+    ) WHERE date_time BETWEEN TIMESTAMP '2026-03-01 00:00:00' AND TIMESTAMP '2026-04-26 00:00:00'
+)
+SELECT device, date_trunc('hour', date_time) AS day_hour,
+       CAST(count(*) AS BIGINT) AS queries,
+       CAST(count(t) AS BIGINT) AS answered,
+       quantile_cont(t, 0.5) AS median_reply_sec,
+       quantile_cont(t, 0.95) AS p95_reply_sec,
+       max(t) AS max_reply_sec,
+       CAST(count(*) FILTER (WHERE status IN (15, 17)) AS BIGINT) AS outage_queries
+FROM vr GROUP BY device, date_trunc('hour', date_time)
+"""

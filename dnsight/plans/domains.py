@@ -103,3 +103,43 @@ GROUP BY domain ORDER BY num_queries DESC, domain"""
 def blocked_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, the cleaned domains it was blocked from and their share of its blocks."""
     return domains.blocked_domains(common.view(spark, data_dir))
+
+
+def device_domain_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and week, cleaned domains queried, new, kept, returning and dropped."""
+    return domains.device_domain_churn(common.view(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the weekly churn; the cleaning rule is the same
+# pattern as ``suffix_pattern()`` builds for the default local labels.
+DEVICE_DOMAIN_CHURN_SQL = common.with_view(
+    r""",
+clean AS (
+    SELECT DISTINCT device,
+           regexp_replace(domain, '(?s)\.(lan|wlan0|\#)(\..*)?\z', '') AS clean_domain,
+           CAST(date_trunc('week', date) AS DATE) AS week
+    FROM vc WHERE device IS NOT NULL AND domain IS NOT NULL
+),
+marked AS (
+    SELECT device, clean_domain, week,
+           date_diff('day', lag(week) OVER w, week) AS since,
+           date_diff('day', week, lead(week) OVER w) AS until
+    FROM clean WINDOW w AS (PARTITION BY device, clean_domain ORDER BY week)
+),
+events AS (
+    SELECT device, week, 1 AS on_, CAST(since IS NULL AS INT) AS new_,
+           CAST(coalesce(since = 7, false) AS INT) AS kept_,
+           CAST(coalesce(since > 7, false) AS INT) AS back_, 0 AS gone_
+    FROM marked
+    UNION ALL
+    SELECT device, CAST(week + INTERVAL 7 DAY AS DATE), 0, 0, 0, 0, 1
+    FROM marked WHERE until IS NULL OR until > 7
+)
+SELECT device, week,
+       CAST(sum(on_) AS BIGINT) AS domains,
+       CAST(sum(new_) AS BIGINT) AS new_domains,
+       CAST(sum(kept_) AS BIGINT) AS kept_domains,
+       CAST(sum(back_) AS BIGINT) AS returning_domains,
+       CAST(sum(gone_) AS BIGINT) AS dropped_domains
+FROM events GROUP BY device, week"""
+)

@@ -41,6 +41,8 @@ CASES = {
     "sporadic_devices": (statistics.sporadic_devices, statistics.SPORADIC_DEVICES_SQL, False),
     "device_domains": (domains.device_domains, domains.DEVICE_DOMAINS_SQL, False),
     "top_domains": (domains.top_domains, domains.TOP_DOMAINS_SQL, True),
+    "reply_latency_hours": (activity.reply_latency_hours, activity.REPLY_LATENCY_HOURS_SQL, False),
+    "device_domain_churn": (domains.device_domain_churn, domains.DEVICE_DOMAIN_CHURN_SQL, False),
 }
 
 
