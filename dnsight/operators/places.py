@@ -41,9 +41,8 @@ def domain_locations(stats: DataFrame, resolutions: DataFrame, blocks: DataFrame
 def domain_markers(locations: DataFrame, colors: dict = CATEGORY_COLORS) -> DataFrame:
     """One marker per located domain, sized 5-50 by volume and coloured by vendor."""
     located = locations.where(F.col("lat").isNotNull() & F.col("long").isNotNull())
-    lo = located.agg(F.min("total_queries")).scalar()
-    hi = located.agg(F.max("total_queries")).scalar()
-    span = hi - lo
+    lo, hi = located.agg(F.min("total_queries"), F.max("total_queries")).first()
+    span = hi - lo if lo is not None else 0
     size = F.when(span == 0, F.lit(5.0)).otherwise(
         F.lit(5.0) + F.try_divide(F.col("total_queries") - lo, span) * F.lit(45.0)
     )
