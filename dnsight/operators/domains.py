@@ -242,6 +242,18 @@ def blocked_domains(v: DataFrame) -> DataFrame:
     )
 
 
+def _week_event(week: Column, on: int, new: Column, kept: Column, back: Column, gone: int) -> Column:
+    """One churn event of a (device, domain) pair in a week, as 0/1 counters."""
+    return F.struct(
+        week.alias("week"),
+        F.lit(on).alias("_on"),
+        new.cast("int").alias("_new"),
+        kept.cast("int").alias("_kept"),
+        back.cast("int").alias("_back"),
+        F.lit(gone).alias("_gone"),
+    )
+
+
 def device_domain_churn(v: DataFrame) -> DataFrame:
     """Per device and week (Monday start, local dates): how its cleaned domains turn over.
 
@@ -266,27 +278,22 @@ def device_domain_churn(v: DataFrame) -> DataFrame:
         F.date_diff("week", F.lag("week").over(w)).alias("_since"),
         F.date_diff(F.lead("week").over(w), "week").alias("_until"),
     )
-    active = marked.select(
-        "device",
-        "week",
-        F.lit(1).alias("_on"),
-        F.col("_since").isNull().cast("int").alias("_new"),
-        F.col("_since").eqNullSafe(7).cast("int").alias("_kept"),
-        F.coalesce(F.col("_since") > 7, F.lit(False)).cast("int").alias("_back"),
-        F.lit(0).alias("_gone"),
+    since, until, no = F.col("_since"), F.col("_until"), F.lit(False)
+    # Each row yields its own week's event and, when the pair is silent the
+    # week after, a drop event for that week: one pass over the window.
+    here = _week_event(
+        F.col("week"), 1, since.isNull(), since.eqNullSafe(7), F.coalesce(since > 7, no), 0
     )
-    gone = marked.where(F.col("_until").isNull() | (F.col("_until") > 7)).select(
-        "device",
-        F.date_add("week", 7).alias("week"),
-        F.lit(0).alias("_on"),
-        F.lit(0).alias("_new"),
-        F.lit(0).alias("_kept"),
-        F.lit(0).alias("_back"),
-        F.lit(1).alias("_gone"),
+    dropped = F.when(
+        until.isNull() | (until > 7), _week_event(F.date_add("week", 7), 0, no, no, no, 1)
+    )
+    events = (
+        marked.select("device", F.explode(F.array(here, dropped)).alias("_e"))
+        .where(F.col("_e").isNotNull())
+        .select("device", "_e.*")
     )
     return (
-        active.unionByName(gone)
-        .groupBy("device", "week")
+        events.groupBy("device", "week")
         .agg(
             F.sum("_on").cast("long").alias("domains"),
             F.sum("_new").cast("long").alias("new_domains"),
