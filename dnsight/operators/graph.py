@@ -25,10 +25,9 @@ def place_communities(
     edges = d.select("device", F.struct("lat", "long").alias("place")).distinct()
     edges.write.parquet(f"{out_dir}/edges")
     edges = spark.read.parquet(f"{out_dir}/edges")
+    # Every device starts as its own label; the edges are already written,
+    # so this first table is derived from them rather than stored.
     labels = edges.select("device").distinct().withColumn("label", F.col("device"))
-    path = f"{out_dir}/labels_0"
-    labels.write.parquet(path)
-    labels = spark.read.parquet(path)
     for rnd in range(1, max_rounds + 1):
         at_place = edges.join(labels, "device").groupBy("place").agg(F.min("label").alias("plabel"))
         reached = edges.join(at_place, "place").groupBy("device").agg(F.min("plabel").alias("new"))
