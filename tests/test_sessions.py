@@ -6,9 +6,10 @@ import math
 import random
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 
-from dnsight.operators.sessions import retry_sessions
+from dnsight.operators.sessions import query_cadence, retry_sessions
 
 BASE = datetime(2026, 4, 6, 9, 58, 0)
 SCHEMA = "id long, device string, domain string, date_time timestamp_ntz"
@@ -95,3 +96,50 @@ def test_sizes_add_up(spark):
     rows = [(i, "P", "x.test", BASE + timedelta(seconds=7 * i % 1900)) for i in range(500)]
     got = run(spark, rows, 600)
     assert sum(v[2] for v in got.values()) == len(rows)
+
+
+def brute_cadence(rows):
+    groups = {}
+    for i, dev, dom, t in rows:
+        groups.setdefault((dev, dom), []).append((t, i))
+    out = {}
+    for key, items in groups.items():
+        items.sort()
+        times = [t for t, _ in items]
+        gaps = [(b - a).total_seconds() for a, b in zip(times, times[1:])]
+        hours = {t.replace(minute=0, second=0, microsecond=0) for t in times}
+        median = float(np.percentile(gaps, 50)) if gaps else None
+        out[key] = (len(times), median, len(times) / len(hours))
+    return out
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 600])
+def test_cadence_matches_brute_force(spark, bucket_seconds):
+    rng = random.Random(11)
+    rows = []
+    i = 0
+    # Made-up traffic: an every-5-seconds loop across bucket and hour edges, repeats at
+    # one instant, idle stretches, a single-query group, NULL device and domain.
+    for dev in ["Plug", "Cam", None]:
+        for dom in ["a.test", None]:
+            t = BASE + timedelta(seconds=rng.randint(0, 900))
+            for _ in range(rng.randint(2, 80)):
+                t += timedelta(seconds=rng.choice([0, 5, 5, 5, 17, 299, 601, 4000]))
+                rows.append((i, dev, dom, t))
+                i += 1
+    rows.append((i, "Lone", "z.test", BASE))
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {
+        (r.device, r.domain): (r.num_queries, r.median_gap_sec, r.queries_per_active_hour)
+        for r in query_cadence(df, bucket_seconds=bucket_seconds).collect()
+    }
+    want = brute_cadence(rows)
+    assert got.keys() == want.keys()
+    for key, (n, median, rate) in want.items():
+        g = got[key]
+        assert g[0] == n
+        assert (g[1] is None) == (median is None)
+        if median is not None:
+            assert math.isclose(g[1], median, abs_tol=1e-9)
+        assert math.isclose(g[2], rate, rel_tol=1e-12)
