@@ -166,22 +166,41 @@ def query_cadence(
     most its time span.
     """
     keys = list(keys)
-    # The gap threshold only shapes segments here; any value gives the same gaps.
-    gap_seconds = bucket_seconds + 1
-    rows = _inner_gaps(_keyed_rows(v, keys, bucket_seconds, time_col, order_col), keys, order_col, gap_seconds)
-    seg = _stitched(_segments(rows, keys, time_col, gap_seconds), keys, gap_seconds)
-    inner = rows.where(F.col("_gap").isNotNull()).groupBy(*keys, F.col("_gap").alias("gap")).agg(
-        F.count(F.lit(1)).alias("freq")
+    rows = _keyed_rows(v, keys, bucket_seconds, time_col, order_col)
+    w = Window.partitionBy(*keys, "_b").orderBy("_t", order_col)
+    gaps = rows.withColumn("_gap", F.col("_t") - F.lag("_t").over(w))
+    # The raw rows are sorted once, per (group, bucket). Gaps inside a bucket
+    # are whole seconds summing to under an hour, so a bucket holds few
+    # distinct gaps and the (group, bucket, gap) cells grow with the time
+    # span, not the traffic. They are checkpointed to the shared folder, so
+    # the gap histogram, the bucket chain and the sizes all read one written
+    # table and the raw rows are sorted only once.
+    cells = (
+        gaps.groupBy(*keys, "_b", "_gap")
+        .agg(F.min("_t").alias("_t0"), F.max("_t").alias("_t1"), F.count(F.lit(1)).alias("_n"))
+        .checkpoint()
+    )
+    buckets = cells.groupBy(*keys, "_b").agg(
+        F.min("_t0").alias("_t0"), F.max("_t1").alias("_t1"), F.sum("_n").alias("_n")
+    )
+    chain = Window.partitionBy(*keys).orderBy("_b")
+    leads = (
+        buckets.select(*keys, (F.col("_t0") - F.lag("_t1").over(chain)).alias("gap"))
+        .where(F.col("gap").isNotNull())
+        .groupBy(*keys, "gap")
+        .agg(F.count(F.lit(1)).alias("freq"))
     )
-    leads = seg.where(F.col("_lead").isNotNull()).groupBy(*keys, F.col("_lead").alias("gap")).agg(
-        F.count(F.lit(1)).alias("freq")
+    inner = (
+        cells.where(F.col("_gap").isNotNull())
+        .groupBy(*keys, F.col("_gap").alias("gap"))
+        .agg(F.sum("_n").alias("freq"))
     )
     freq = inner.unionByName(leads).groupBy(*keys, "gap").agg(F.sum("freq").alias("freq"))
     medians = freq.groupBy(*keys).agg(
         F.percentile(F.col("gap").cast("double"), 0.5, F.col("freq")).alias("median_gap_sec")
     )
-    # Buckets divide the hour, so every segment lies inside one clock hour.
-    sizes = seg.groupBy(*keys).agg(
+    # Buckets divide the hour, so every bucket lies inside one clock hour.
+    sizes = buckets.groupBy(*keys).agg(
         F.sum("_n").cast("long").alias("num_queries"),
         F.count_distinct(F.floor(F.col("_t0") / F.lit(3600))).alias("_hours"),
     )
