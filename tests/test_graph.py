@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from dnsight.operators.graph import place_communities
+from dnsight.operators.graph import connected_components, place_communities
 
 SCHEMA = "device string, lat double, long double"
 
@@ -65,3 +65,24 @@ def test_components_match_union_find(spark):
     }
     assert got == union_find(rows)
     assert got["e"] == ("a", 5) and got["z"] == ("x", 3) and got["solo"] == ("solo", 1)
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    # Devices d000 .. d199, each sharing one place with the next.
+    rows = [(f"d{i:03d}", float(p), 0.0) for i in range(200) for p in (i, i + 1)]
+    out_dir = os.path.join(tempfile.mkdtemp(prefix="communities-", dir="/tmp"), "run")
+    got = {
+        r["device"]: (r["component"], r["size"])
+        for r in place_communities(spark.createDataFrame(rows, SCHEMA), out_dir=out_dir).collect()
+    }
+    assert got == union_find(rows) == {f"d{i:03d}": ("d000", 200) for i in range(200)}
+    rounds = [name for name in os.listdir(out_dir) if name.startswith("parents_")]
+    assert len(rounds) <= 20
+
+
+def test_components_ignore_null_ends_and_repeats(spark):
+    edges = spark.createDataFrame(
+        [(5, 3), (3, 5), (3, 9), (7, 7), (None, 1), (2, None), (8, 4)], "a long, b long"
+    )
+    got = {r["node"]: r["component"] for r in connected_components(edges, "a", "b").collect()}
+    assert got == {3: 3, 5: 3, 9: 3, 7: 7, 4: 4, 8: 4}
