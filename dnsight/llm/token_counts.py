@@ -14,12 +14,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from dnsight.llm.batches import map_rows
-from dnsight.llm.tokens import WordSpans, word_spans
+from dnsight.llm.tokens import WordSpans, word_spans, words_of
 
 
 def token_spans(text: str, words: WordSpans) -> tuple[np.ndarray, np.ndarray]:
     """The first and the next-after-last character of each token of ``text``."""
-    parts = text.split(" ")
+    parts = words_of(text)
     spans = list(map(words.__getitem__, parts))
     lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
     counts = np.fromiter(map(len, spans), np.int64, len(spans)) // 8

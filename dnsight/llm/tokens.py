@@ -1,7 +1,7 @@
 """Token ids and token positions of whole texts, with each distinct word encoded once.
 
-The vocabulary ``word_bpe_49k.json`` never joins characters across a space,
-so a text's tokens are those of its space-separated words in turn. Words
+The vocabulary ``word_bpe_49k.json`` never joins characters across white space,
+so a text's tokens are those of its words in turn. Words
 repeat far more often than they are new, which makes a lookup per word much
 cheaper than running the tokenizer over every text. The result is the same
 as encoding the text in one call.
@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from array import array
 from functools import lru_cache
+from string import punctuation
 from unicodedata import is_normalized
 
 from tokenizers import Tokenizer, pre_tokenizers
@@ -22,6 +23,13 @@ VOCABULARY = "word_bpe_49k.json"
 KEPT_WORDS = 500_000
 #: Longer words are encoded each time and not kept.
 LONGEST_KEPT = 40
+#: Marks that may follow a word's letters as a unit of their own; an apostrophe may begin a suffix.
+END_MARKS = punctuation.replace("'", "")
+
+
+def words_of(text: str) -> list[str]:
+    """The words of ``text``; one character, a space or a line end, lies between two of them."""
+    return text.replace("\n", " ").split(" ")
 
 
 class _Words(dict):
@@ -59,17 +67,21 @@ class WordIds(_Words):
             lower = word if "Σ" in word else word.lower()
             if lower != word:
                 return self[lower]
+            if word.isascii():
+                return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
             if word.islower() and is_normalized("NFC", word):
                 return array("I", [t.id for t in self.model.tokenize(self.as_bytes(word)[0][0])]).tobytes()
-        elif word[:-1].isalpha() and word[-1] in ".,;:!?":
-            return self[word[:-1]] + self[word[-1]]
+        else:
+            letters = word.rstrip(END_MARKS)
+            if letters.isalpha():
+                return self[letters] + self[word[len(letters) :]]
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        return b"".join(map(self.__getitem__, words_of(text)))
 
     def count(self, text: str) -> int:
-        return sum(map(len, map(self.__getitem__, text.split(" ")))) // 4
+        return sum(map(len, map(self.__getitem__, words_of(text)))) // 4
 
 
 class WordSpans(_Words):
