@@ -44,10 +44,6 @@ def wall_seconds(ntz) -> Column:
     return F.timestamp_diff("SECOND", epoch_ntz(), _col(ntz))
 
 
-def from_wall_seconds(seconds) -> Column:
-    return F.timestamp_add("SECOND", _col(seconds), epoch_ntz())
-
-
 def hour_start(ntz) -> Column:
     """Start of the wall-clock hour; ``date_trunc`` would go through a zoned type."""
     t = _col(ntz)

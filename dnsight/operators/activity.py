@@ -194,16 +194,17 @@ def recent_queries(logs: DataFrame, as_of: int = 1777179600, days: int = 2) -> D
     return distinct_logs(kept)
 
 
-def reply_latency_hours(v: DataFrame, codes: Sequence[int] = (15, 17)) -> DataFrame:
+def reply_latency_hours(
+    v: DataFrame, codes: Sequence[int] = (15, 17), accuracy: int = 1000
+) -> DataFrame:
     """Per device and local clock hour: reply times of answered queries beside outage signs.
 
     ``v`` is the view carrying ``status`` and ``reply_time``. A query is
     answered when the resolver recorded a reply time. The median and 95th
-    percentile interpolate between ranks over the answered queries only;
-    an hour with none answered keeps its row with NULL times, so outage
-    hours stay visible. A device-hour's percentile buffer holds one entry
-    per distinct reply time, so a busy device costs partial maps on every
-    task, merged per hour, never the raw rows.
+    percentile are reply times of answered queries whose rank is off by at
+    most one in ``accuracy``: nearly every reply time is distinct, and a
+    sketch of bounded size stands in for a busy hour's values. An hour with
+    none answered keeps its row with NULL times, so outage hours stay visible.
     """
     t = F.col("reply_time").cast("double")
     g = v.groupBy(
@@ -211,7 +212,7 @@ def reply_latency_hours(v: DataFrame, codes: Sequence[int] = (15, 17)) -> DataFr
     ).agg(
         _count().alias("queries"),
         F.count(t).alias("answered"),
-        F.percentile(t, [0.5, 0.95]).alias("_q"),
+        F.percentile_approx(t, [0.5, 0.95], accuracy).alias("_q"),
         F.max(t).alias("max_reply_sec"),
         F.count_if(F.col("status").isin(list(codes))).alias("outage_queries"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dnsight.functions import timeutil as tu
 from dnsight.functions.domains import DEVICE_RULES, DOMAIN_RULES, clean_domain, first_match
-from dnsight.operators.enrich import distinct_logs
+from dnsight.operators.enrich import STUDY_END, distinct_logs
 from dnsight.operators.topk import top_k_per_group
 
 def _count() -> Column:
@@ -79,11 +79,9 @@ def client_fingerprint(logs: DataFrame, k: int = 5) -> DataFrame:
 
 def unregistered_clients(logs: DataFrame, devices: DataFrame, tz: str = tu.DEFAULT_ZONE) -> DataFrame:
     """Client addresses with traffic but no device row, with volume and span."""
-    lg = distinct_logs(logs.select("id", "timestamp", "domain", "client")).where(
-        F.col("client").isNotNull()
-    )
     known = devices.select(F.col("ip").alias("client")).where(F.col("client").isNotNull()).distinct()
-    lg = lg.join(known, "client", "left_anti")
+    lg = logs.select("id", "timestamp", "domain", "client").where(F.col("client").isNotNull())
+    lg = distinct_logs(lg.join(known, "client", "left_anti"))
     t = tu.local_time(F.col("timestamp"), tz)
     return (
         lg.withColumn("_t", t)
@@ -112,14 +110,19 @@ def top_domains(v: DataFrame, device: str = "3D-Printer", date: str = "2026-04-0
     )
 
 
-def domain_span(v: DataFrame, device: str, domain: str | None) -> DataFrame:
-    """First and last contact of one device with one raw domain over the view, in one row."""
-    d = _one_device(v, device).where(F.col("domain").eqNullSafe(F.lit(domain)))
-    return _span(d)
+def _with_domain(v: DataFrame, device: str, domain: DataFrame) -> DataFrame:
+    """One device's queries to the raw domain held by a one-row frame."""
+    d = _one_device(v, device)
+    picked = F.broadcast(domain.select(F.col("domain").alias("_pick")).limit(1))
+    return d.join(picked, d["domain"].eqNullSafe(picked["_pick"]), "left_semi")
+
 
+def domain_span(v: DataFrame, device: str, domain: DataFrame) -> DataFrame:
+    """First and last contact of one device with one raw domain over the view, in one row.
 
-def _span(d: DataFrame) -> DataFrame:
-    g = d.agg(
+    ``domain`` is a one-row frame, such as the busiest domain of a day.
+    """
+    g = _with_domain(v, device, domain).agg(
         F.min("date_time").alias("first_ping"),
         F.max("date_time").alias("last_ping"),
         _count().alias("total_queries"),
@@ -128,25 +131,11 @@ def _span(d: DataFrame) -> DataFrame:
     return g.withColumn("duration_hours", (secs / F.lit(3600.0)).cast("double"))
 
 
-def domain_span_of(v: DataFrame, device: str, domains: DataFrame) -> DataFrame:
-    """``domain_span`` for the domain held by a one-row frame (e.g. a busiest-domain pick)."""
-    d = _one_device(v, device)
-    picked = F.broadcast(domains.select(F.col("domain").alias("_pick")).limit(1))
-    return _span(d.join(picked, d["domain"].eqNullSafe(picked["_pick"]), "left_semi"))
-
-
 def domain_hourly(
-    v: DataFrame, device: str = "3D-Printer", domain: str | None = None, date: str = "2026-04-06"
+    v: DataFrame, device: str, domain: DataFrame, date: str = "2026-04-06"
 ) -> DataFrame:
     """Hourly contact counts of one device with one raw domain on one local date."""
-    d = _one_device(v, device).where(
-        F.col("domain").eqNullSafe(F.lit(domain))
-        & (tu.local_date("date_time") == tu.date_literal(date))
-    )
-    return _hourly(d)
-
-
-def _hourly(d: DataFrame) -> DataFrame:
+    d = _with_domain(v, device, domain).where(tu.local_date("date_time") == tu.date_literal(date))
     return (
         d.groupBy(tu.hour_start("date_time").alias("hour"))
         .agg(_count().alias("queries"))
@@ -154,14 +143,6 @@ def _hourly(d: DataFrame) -> DataFrame:
     )
 
 
-def domain_hourly_of(
-    v: DataFrame, device: str, domains: DataFrame, date: str = "2026-04-06"
-) -> DataFrame:
-    d = _one_device(v, device).where(tu.local_date("date_time") == tu.date_literal(date))
-    picked = F.broadcast(domains.select(F.col("domain").alias("_pick")).limit(1))
-    return _hourly(d.join(picked, d["domain"].eqNullSafe(picked["_pick"]), "left_semi"))
-
-
 def domain_daily_counts(v: DataFrame, device: str = "3D-Printer") -> DataFrame:
     """One device's daily count per raw domain."""
     d = _one_device(v, device)
@@ -254,7 +235,7 @@ def _week_event(week: Column, on: int, new: Column, kept: Column, back: Column,
     )
 
 
-def device_domain_churn(v: DataFrame) -> DataFrame:
+def device_domain_churn(v: DataFrame, until: str = STUDY_END) -> DataFrame:
     """Per device and week (Monday start, local dates): how its cleaned domains turn over.
 
     ``domains`` were queried that week; of them ``new_domains`` for the
@@ -262,8 +243,10 @@ def device_domain_churn(v: DataFrame) -> DataFrame:
     ``returning_domains`` after at least one silent week.
     ``dropped_domains`` were queried the week before but not this one, so
     the week after a device's last active week has a row with
-    ``domains`` 0. Work runs on the distinct (device, domain, week)
-    table: its window groups hold one row per week of one pair.
+    ``domains`` 0. Weeks that start after ``until``, where the view ends,
+    have no queries to judge by and no row. Work runs on the distinct
+    (device, domain, week) table: its window groups hold one row per week
+    of one pair.
     """
     weeks = (
         _named_clean(v)
@@ -278,14 +261,16 @@ def device_domain_churn(v: DataFrame) -> DataFrame:
         F.date_diff("week", F.lag("week").over(w)).alias("_since"),
         F.date_diff(F.lead("week").over(w), "week").alias("_until"),
     )
-    since, until, no = F.col("_since"), F.col("_until"), F.lit(False)
+    since, again, no = F.col("_since"), F.col("_until"), F.lit(False)
     # Each row yields its own week's event and, when the pair is silent the
     # week after, a drop event for that week: one pass over the window.
     here = _week_event(
         F.col("week"), 1, since.isNull(), since.eqNullSafe(7), F.coalesce(since > 7, no), 0
     )
+    following = F.date_add("week", 7)
     dropped = F.when(
-        until.isNull() | (until > 7), _week_event(F.date_add("week", 7), 0, no, no, no, 1)
+        (again.isNull() | (again > 7)) & (following <= tu.date_literal(until[:10])),
+        _week_event(following, 0, no, no, no, 1),
     )
     events = (
         marked.select("device", F.explode(F.array(here, dropped)).alias("_e"))

@@ -89,7 +89,8 @@ def enriched_queries(
         # Repeated ids are identical rows, so they meet the same device rows;
         # dropping them after the device filter shuffles only matching rows.
         # (hwaddr, ip) is unique in the register and ip is fixed by client.
-        joined = joined.dropDuplicates(["id", "hwaddr"])
+        # Time and device name are keys so that filters on them apply first.
+        joined = joined.dropDuplicates(["id", "hwaddr", "timestamp", "friendly_name"])
     joined = joined.join(st, joined["status"] == st["status_id"], "left")
     out = joined.select(
         "id",
@@ -135,6 +136,15 @@ def category_query_count(
     logs: DataFrame, devices: DataFrame, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:
     """All-time count of (log row, device row) pairs for devices of one category."""
-    lg = distinct_logs(logs.select("id", "client"))
-    dev = devices.where(F.col("device_type") == F.lit(category)).select("ip")
-    return lg.join(dev, lg["client"] == dev["ip"], "inner").agg(F.count(F.lit(1)).alias("count"))
+    dev = devices.where(F.col("device_type") == F.lit(category)).select(
+        F.col("id").alias("_device_row"), "ip"
+    )
+    # Joining first leaves only the category's rows to compare by id.
+    pairs = logs.join(dev, logs["client"] == dev["ip"]).select(logs["id"], "_device_row").distinct()
+    return pairs.agg(F.count(F.lit(1)).alias("count"))
+
+
+def logs_with_result(logs: DataFrame, status: DataFrame, result: str) -> DataFrame:
+    """The log rows whose status code means ``result``, such as ``blocked``."""
+    codes = status_lookup(status).where(F.col("query_result") == F.lit(result))
+    return logs.join(codes, logs["status"] == codes["status_id"], "left_semi")

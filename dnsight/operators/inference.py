@@ -55,24 +55,18 @@ def client_profiles(logs: DataFrame, tz: str = tu.DEFAULT_ZONE) -> DataFrame:
         tu.local_date(lt).alias("_date"),
         "domain",
     )
-    totals = rows.groupBy("client").agg(
+    counts = {_cat_col(c): F.count_if(F.col("_cat") == c) for c in CATEGORIES}
+    counts |= {f"hour_{h}": F.count_if(F.col("_hour") == h) for h in HOURS}
+    p = rows.groupBy("client").agg(
         F.count(F.lit(1)).alias("num_queries"),
-        F.count_distinct("_date").alias("_days"),
+        F.size(F.collect_set("_date")).alias("_days"),
         F.count_distinct("domain").alias("_domains"),
+        *[n.alias(c) for c, n in counts.items()],
     )
-    cats = rows.groupBy("client").pivot("_cat", list(CATEGORIES)).agg(F.count(F.lit(1)))
-    cats = cats.select("client", *[F.col(f"`{c}`").alias(_cat_col(c)) for c in CATEGORIES])
-    hours = rows.groupBy("client").pivot("_hour", list(HOURS)).agg(F.count(F.lit(1)))
-    hours = hours.select("client", *[F.col(f"`{h}`").alias(f"hour_{h}") for h in HOURS])
-    p = totals.join(cats, "client").join(hours, "client")
-    share = {
-        c: F.coalesce(F.col(c), F.lit(0)) / F.col("num_queries")
-        for c in (*[_cat_col(c) for c in CATEGORIES], *[f"hour_{h}" for h in HOURS])
-    }
-    return p.withColumns(share).select(
+    return p.select(
         "client",
         "num_queries",
-        *share.keys(),
+        *[(F.col(c) / F.col("num_queries")).alias(c) for c in counts],
         F.log10(1 + F.col("num_queries") / F.col("_days")).alias("log_queries_per_day"),
         F.log10(1 + F.col("_domains")).alias("log_distinct_domains"),
     )
@@ -130,7 +124,8 @@ def _fit_predict(train: DataFrame, target: DataFrame, label: str, out: str) -> D
 
 def infer_device_types(logs: DataFrame, devices: DataFrame, tz: str = tu.DEFAULT_ZONE) -> DataFrame:
     """Proposed category and family for every client address without a labelled device row."""
-    profiles = client_profiles(logs, tz)
+    # Both models read the profiles several times; the log is aggregated once.
+    profiles = client_profiles(logs, tz).checkpoint()
     labels = device_labels(devices)
     known = profiles.join(labels, "client", "inner")
     unknown = profiles.join(

@@ -107,7 +107,7 @@ def destination_markers(
         lookup("device_group", colors).alias("color"),
         popup.alias("popup"),
         F.when(F.col("device_group") == F.lit(on_top), 1).otherwise(0).cast("int").alias("draw_order"),
-    ).orderBy("draw_order")
+    ).orderBy("draw_order", "device", "lat", "long", "popup")
 
 
 def location_overlap(

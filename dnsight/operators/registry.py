@@ -185,7 +185,7 @@ def audit_constraints(logs: DataFrame, status: DataFrame, devices: DataFrame) ->
 
 
 def quarantine_split(logs: DataFrame, status: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split logs into accepted rows (each id once) and rejected rows with a reason."""
+    """Split logs into accepted rows (repeats included) and rejected rows with a reason."""
     ids = F.broadcast(
         status.select(F.col("status_id").alias("_sid")).where(F.col("_sid").isNotNull()).distinct()
     )
@@ -195,6 +195,6 @@ def quarantine_split(logs: DataFrame, status: DataFrame) -> tuple[DataFrame, Dat
         .when(F.col("status").isNotNull() & F.col("_sid").isNull(), F.lit("unknown_status"))
     )
     tagged = j.withColumn("reason", reason).drop("_sid")
-    accepted = tagged.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["id"])
+    accepted = tagged.where(F.col("reason").isNull()).drop("reason")
     rejected = tagged.where(F.col("reason").isNotNull()).distinct()
     return accepted, rejected

@@ -194,17 +194,24 @@ def flagged_device_hours(
 
 
 def seasonal_zscores(h: DataFrame) -> DataFrame:
-    """Score each device-hour against the same device's hours at that weekday and clock hour.
+    """Score each device-hour against the same device's other hours at that weekday and clock hour.
 
     A plain z-score over a device's whole history flags every routine
     daily peak (a camera that uploads at 07:00 every morning). Here the
-    baseline is the device's active hours sharing the local weekday (Sunday
-    0) and hour of ``day_hour``: the mean and population deviation within
-    each (device, dow, hour) group. NULL for a NULL device and for groups
-    with zero deviation, as for the plain score.
+    baseline is the device's other active hours sharing the local weekday
+    (Sunday 0) and hour of ``day_hour``. The scored hour is left out of its
+    own baseline: within the few weeks of a window it would hide itself.
+    Counts vary by about the root of their mean when nothing changes, so the
+    deviation is taken as at least that. NULL for a NULL device and for an
+    hour without others.
     """
     cal = h.withColumns(
         {"dow": tu.day_of_week("day_hour"), "hour": F.hour("day_hour").cast("int")}
     )
-    scored = with_zscore(cal, keys=("device", "dow", "hour"))
-    return scored.select("device", "day_hour", "dow", "hour", "num_queries", "zscore")
+    w = Window.partitionBy("device", "dow", "hour")
+    x = F.col("num_queries").cast("double")
+    others = F.count(F.lit(1)).over(w) - 1
+    mean = F.try_divide(F.sum(x).over(w) - x, others)
+    variance = F.try_divide(F.sum(x * x).over(w) - x * x, others) - mean * mean
+    z = F.when(F.col("device").isNotNull(), (x - mean) / F.sqrt(F.greatest(variance, mean)))
+    return cal.select("device", "day_hour", "dow", "hour", "num_queries", z.alias("zscore"))

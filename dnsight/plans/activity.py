@@ -17,11 +17,11 @@ def category_query_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.device_list(common.view(spark, data_dir))
+    return activity.device_list(common.view(spark, data_dir, dedupe=False))
 
 
 def device_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.device_presence(common.view(spark, data_dir))
+    return activity.device_presence(common.view(spark, data_dir, dedupe=False))
 
 
 def activity_by_dow_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,8 +210,8 @@ vr AS (
 SELECT device, date_trunc('hour', date_time) AS day_hour,
        CAST(count(*) AS BIGINT) AS queries,
        CAST(count(t) AS BIGINT) AS answered,
-       quantile_cont(t, 0.5) AS median_reply_sec,
-       quantile_cont(t, 0.95) AS p95_reply_sec,
+       quantile_disc(t, 0.5) AS median_reply_sec,
+       quantile_disc(t, 0.95) AS p95_reply_sec,
        max(t) AS max_reply_sec,
        CAST(count(*) FILTER (WHERE status IN (15, 17)) AS BIGINT) AS outage_queries
 FROM vr GROUP BY device, date_trunc('hour', date_time)

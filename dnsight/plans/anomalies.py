@@ -156,9 +156,11 @@ SEASONAL_ZSCORES_SQL = common.with_view(
     SELECT *, CAST(dayofweek(day_hour) AS INTEGER) AS dow, CAST(hour(day_hour) AS INTEGER) AS hour
     FROM hourly
 )
-SELECT device, day_hour, dow, hour, num_queries,
-       CASE WHEN device IS NULL OR sd = 0 THEN NULL ELSE (num_queries - mean) / sd END AS zscore
-FROM (SELECT *, avg(num_queries) OVER (PARTITION BY device, dow, hour) AS mean,
-             stddev_pop(num_queries) OVER (PARTITION BY device, dow, hour) AS sd
-      FROM cal)"""
+SELECT c.device, c.day_hour, c.dow, c.hour, c.num_queries,
+       CASE WHEN c.device IS NOT NULL
+            THEN (c.num_queries - avg(o.num_queries))
+                 / sqrt(greatest(var_pop(o.num_queries), avg(o.num_queries))) END AS zscore
+FROM cal c
+LEFT JOIN cal o ON o.device = c.device AND o.dow = c.dow AND o.hour = c.hour AND o.day_hour <> c.day_hour
+GROUP BY c.device, c.day_hour, c.dow, c.hour, c.num_queries"""
 )

@@ -7,9 +7,12 @@ A data folder holds one Parquet table per name (``dns_logs.parquet``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dnsight.operators.enrich import enriched_queries
+from dnsight.functions import timeutil as tu
+from dnsight.operators.enrich import STUDY_END, STUDY_START, enriched_queries
 from dnsight.sources.tables import load
+from dnsight.streaming.logstore import DATE, read_store
 
 
 def logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +38,34 @@ def view(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
     )
 
 
+def day_view(spark: SparkSession, data_dir: str, date: str) -> DataFrame:
+    """The view of one local date; the scan skips the other days."""
+    return view(spark, data_dir, start=f"{date} 00:00:00", end=f"{date} 23:59:59")
+
+
+def stored_view(
+    spark: SparkSession,
+    store: str,
+    status: DataFrame,
+    devices: DataFrame,
+    start: str | None = STUDY_START,
+    end: str | None = STUDY_END,
+    **kwargs,
+) -> DataFrame:
+    """The enriched view over a stored log table (``dnsight.streaming.logstore``).
+
+    The store holds each query id once and is partitioned by UTC date, so
+    only the partitions of the window are read and no row is shuffled by id.
+    """
+    rows = read_store(spark, store)
+    first, last = tu.epoch_bounds(start, end)
+    if first is not None:
+        rows = rows.where(F.col(DATE) >= tu.utc_date(F.lit(first)))
+    if last is not None:
+        rows = rows.where(F.col(DATE) <= tu.utc_date(F.lit(last)))
+    return enriched_queries(rows, status, devices, start=start, end=end, dedupe=False, **kwargs)
+
+
 def write_read(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to ``path`` and return the table read back, cutting the lineage."""
     df.write.mode("errorifexists").format(fmt).save(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnsight.operators import domains, inference, sessions
+from dnsight.operators import domains, enrich, inference, sessions
 from dnsight.plans import common
 
 # Device and date of the printer's retry storm, the case the per-domain
@@ -26,7 +26,7 @@ def device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return domains.device_domains(common.view(spark, data_dir))
+    return domains.device_domains(common.view(spark, data_dir, dedupe=False))
 
 
 def new_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,24 +42,25 @@ def unregistered_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return domains.top_domains(common.view(spark, data_dir), STORM_DEVICE, STORM_DATE)
+    day = common.day_view(spark, data_dir, STORM_DATE)
+    return domains.top_domains(day, STORM_DEVICE, STORM_DATE)
 
 
-def _storm_domain(v: DataFrame) -> DataFrame:
+def _storm_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device's busiest raw domain on the storm date, as a one-row frame."""
-    return domains.top_domains(v, STORM_DEVICE, STORM_DATE).limit(1)
+    return top_domains(spark, data_dir).limit(1)
 
 
 def domain_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span of the printer's contact with its busiest domain of the storm day."""
     v = common.view(spark, data_dir)
-    return domains.domain_span_of(v, STORM_DEVICE, _storm_domain(v))
+    return domains.domain_span(v, STORM_DEVICE, _storm_domain(spark, data_dir))
 
 
 def domain_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly contacts of the printer with its busiest domain on the storm day."""
-    v = common.view(spark, data_dir)
-    return domains.domain_hourly_of(v, STORM_DEVICE, _storm_domain(v), STORM_DATE)
+    day = common.day_view(spark, data_dir, STORM_DATE)
+    return domains.domain_hourly(day, STORM_DEVICE, _storm_domain(spark, data_dir), STORM_DATE)
 
 
 def domain_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,12 +103,16 @@ GROUP BY domain ORDER BY num_queries DESC, domain"""
 
 def blocked_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, the cleaned domains it was blocked from and their share of its blocks."""
-    return domains.blocked_domains(common.view(spark, data_dir))
+    status = common.status(spark, data_dir)
+    blocked = enrich.logs_with_result(common.logs(spark, data_dir), status, "blocked")
+    return domains.blocked_domains(
+        enrich.enriched_queries(blocked, status, common.devices(spark, data_dir))
+    )
 
 
 def device_domain_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and week, cleaned domains queried, new, kept, returning and dropped."""
-    return domains.device_domain_churn(common.view(spark, data_dir))
+    return domains.device_domain_churn(common.view(spark, data_dir, dedupe=False))
 
 
 # Reference SQL (DuckDB) for the weekly churn; the cleaning rule is the same
@@ -133,7 +138,8 @@ events AS (
     FROM marked
     UNION ALL
     SELECT device, CAST(week + INTERVAL 7 DAY AS DATE), 0, 0, 0, 0, 1
-    FROM marked WHERE until IS NULL OR until > 7
+    FROM marked
+    WHERE (until IS NULL OR until > 7) AND week + INTERVAL 7 DAY <= DATE '2026-04-26'
 )
 SELECT device, week,
        CAST(sum(on_) AS BIGINT) AS domains,

@@ -44,9 +44,14 @@ def domain_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.domain_markers(domain_locations(spark, data_dir, "safe"))
 
 
+def _contacts(spark, data_dir):
+    """The view with repeated ids: only distinct pairs of device and domain are taken from it."""
+    return common.view(spark, data_dir, dedupe=False)
+
+
 def _destinations(spark, data_dir):
     return places.device_destinations(
-        common.view(spark, data_dir), _res(spark, data_dir), _geo(spark, data_dir)
+        _contacts(spark, data_dir), _res(spark, data_dir), _geo(spark, data_dir)
     )
 
 
@@ -75,7 +80,7 @@ def destination_communities(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return places.lookup_coverage(common.view(spark, data_dir), _res(spark, data_dir), _geo(spark, data_dir))
+    return places.lookup_coverage(_contacts(spark, data_dir), _res(spark, data_dir), _geo(spark, data_dir))
 
 
 def address_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def day_group_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sporadic_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statistics.sporadic_devices(common.view(spark, data_dir))
+    return statistics.sporadic_devices(common.view(spark, data_dir, dedupe=False))
 
 
 def approx_daily_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def approx_daily_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statistics.approx_distinct_domains(common.view(spark, data_dir))
+    return statistics.approx_distinct_domains(common.view(spark, data_dir, dedupe=False))
 
 
 # Reference SQL (DuckDB) for the per-device daily statistics.

@@ -8,30 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dnsight.sources.schemas import SCHEMAS, STATUS_CODES
 
-# Resolver status codes: (id, name, result). Codes 15 and 17 are outage signs.
+# Resolver status codes: (id, name, result, description). Codes 15 and 17 are outage signs.
 STATUS_SEED = (
-    (0, "unknown", "n/a"),
-    (1, "blocked (gravity)", "blocked"),
-    (2, "forwarded", "permitted"),
-    (3, "cached", "permitted"),
-    (4, "blocked (wildcard)", "blocked"),
-    (5, "blocked (blacklist)", "blocked"),
-    (6, "blocked (external ip)", "blocked"),
-    (7, "blocked (external null)", "blocked"),
-    (8, "blocked (external nx)", "blocked"),
-    (9, "blocked (cname gravity)", "blocked"),
-    (10, "blocked (cname regex)", "blocked"),
-    (11, "blocked (cname blacklist)", "blocked"),
-    (12, "retried", "permitted"),
-    (13, "retried (ignored)", "permitted"),
-    (14, "already forwarded", "permitted"),
-    (15, "blocked (database busy)", "error"),
-    (16, "blocked (special domain)", "blocked"),
-    (17, "replied from stale cache", "permitted"),
+    (0, "unknown", "n/a", "The resolver recorded no outcome"),
+    (1, "blocked (gravity)", "blocked", "The name is on a subscribed block list"),
+    (2, "forwarded", "permitted", "An upstream server was asked"),
+    (3, "cached", "permitted", "The answer was still in memory"),
+    (4, "blocked (wildcard)", "blocked", "A pattern of the operator's matches the name"),
+    (5, "blocked (blacklist)", "blocked", "The operator listed exactly this name"),
+    (6, "blocked (external ip)", "blocked", "Upstream answered with the address of a block page"),
+    (7, "blocked (external null)", "blocked", "Upstream answered with an all-zero address"),
+    (8, "blocked (external nx)", "blocked", "Upstream denied that the name exists, to block it"),
+    (9, "blocked (cname gravity)", "blocked", "The name is an alias of one on a subscribed block list"),
+    (10, "blocked (cname regex)", "blocked", "The name is an alias of one that a pattern matches"),
+    (11, "blocked (cname blacklist)", "blocked", "The name is an alias of one that the operator listed"),
+    (12, "retried", "permitted", "The question was sent upstream again"),
+    (13, "retried (ignored)", "permitted", "A repeated question while its answer was being validated"),
+    (14, "already forwarded", "permitted", "The same question was already on its way upstream"),
+    (15, "blocked (database busy)", "error", "The lists could not be read in time, so nothing was let through"),
+    (16, "blocked (special domain)", "blocked", "The name is reserved for a special use"),
+    (17, "replied from stale cache", "permitted", "An expired answer was given while a new one was fetched"),
 )
 
-OUTAGE_CODES = (15, 17)
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -52,8 +50,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def status_codes(spark: SparkSession) -> DataFrame:
     """The 18 seeded status rows, for stores that have no status table yet."""
-    rows = [(i, n, r, None) for i, n, r in STATUS_SEED]
-    return spark.createDataFrame(rows, STATUS_CODES)
+    return spark.createDataFrame(STATUS_SEED, STATUS_CODES)
 
 
 def shared_dir(spark: SparkSession) -> str:

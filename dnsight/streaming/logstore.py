@@ -5,11 +5,11 @@ query). Copies of one id always share a timestamp, so they always share
 a date: checking a batch for ids already stored only has to read the
 partitions of the dates in the batch, never the whole table.
 
-Each append is tagged with a ``batch_id`` column. A batch that is run
-again after a failure first looks for rows carrying its own tag; if the
-earlier attempt committed, nothing is written twice, and if it did not,
-the batch is compared only with rows of earlier batches, so it stores the
-same rows either way.
+Each batch of a stream is tagged with a ``batch_id`` column. A batch that
+is run again after a failure first looks for rows carrying its own tag; if
+the earlier attempt committed, nothing is written twice, and if it did not,
+the batch is compared with the same stored rows as before. Exports appended
+by hand carry no tag: the comparison by id alone keeps them from repeating.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ def clustered_for_write(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(DATE, "id").dropDuplicates([DATE, "id"])
 
 
-def append_new_ids(batch: DataFrame, store: str, batch_id: int) -> list:
+def append_new_ids(batch: DataFrame, store: str, batch_id: int | None = None) -> list:
     """Append the rows of ``batch`` whose ids the table does not hold yet.
 
     Repeats inside the batch are stored once. Returns the dates the batch
@@ -88,9 +88,9 @@ def append_new_ids(batch: DataFrame, store: str, batch_id: int) -> list:
     if not dates:
         return []
     stored = read_store(spark, store, with_batch=True).where(F.col(DATE).isin(dates))
-    if stored.where(F.col(BATCH) == F.lit(batch_id)).limit(1).count():
+    if batch_id is not None and stored.where(F.col(BATCH) == F.lit(batch_id)).limit(1).count():
         return dates
-    earlier = stored.where(F.col(BATCH) < F.lit(batch_id)).select(DATE, "id")
+    earlier = stored.select(DATE, "id")
     # Copies of an id share a date, so (date, id) identifies a stored id and
     # the anti-join reads only the partitions of the batch's dates. When
     # those dates hold nothing yet (a first load of new days) it is skipped.
@@ -111,11 +111,10 @@ def batch_rows(spark: SparkSession, store: str, dates: list, batch_id: int) -> D
 def append_log_batch(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
     """Append one export batch to an existing log table; returns the table as stored.
 
-    The batch is tagged one past the largest stored tag, so appending the
-    same rows again, or overlapping and late exports, adds nothing.
+    Appending the same rows again, or overlapping and late exports, adds
+    nothing. Only the partitions of the batch's dates are read.
     """
-    last = read_store(spark, store, with_batch=True).agg(F.max(BATCH)).first()[0]
-    append_new_ids(batch, store, int(last if last is not None else 0) + 1)
+    append_new_ids(batch, store)
     return read_store(spark, store)
 
 

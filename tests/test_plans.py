@@ -76,3 +76,25 @@ def test_session_windows_over_log_rows_are_bucketed(spark, small_dir):
     for keys in over_rows:
         assert re.search(r"\b_b#", keys), keys
     assert all(keys.strip() for _, keys in nodes)
+
+
+BELOW_SHUFFLE = {
+    "top_domains": (domains.top_domains, ("= 3D-Printer)", "2026-04-06")),
+    "device_hourly_profile": (activity.device_hourly_profile, ("= Smart Plug)",)),
+    "slot_drilldown_daily": (activity.slot_drilldown_daily, ("dayofweek(", "hour(")),
+}
+
+
+@pytest.mark.parametrize("name", sorted(BELOW_SHUFFLE))
+def test_filters_apply_before_rows_are_shuffled(spark, small_dir, name):
+    job, conditions = BELOW_SHUFFLE[name]
+    nodes = re.split(r"\n(?=\(\d+\) )", plan_text(job(spark, small_dir)))
+    first = next(i for i, node in enumerate(nodes) if re.match(r"\(\d+\) Exchange\b", node))
+    early = "\n".join(node for node in nodes[:first] if "Condition" in node)
+    for condition in conditions:
+        assert condition in early
+
+
+def test_jobs_on_distinct_values_do_not_shuffle_by_id(spark, small_dir):
+    for job in (activity.device_list, domains.device_domains, statistics.sporadic_devices):
+        assert not re.search(r"hashpartitioning\([^)]*\bid#", plan_text(job(spark, small_dir)))
