@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterator
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,20 +102,21 @@ def _breeder(capacity: int, seed: int):
     def breed(rows: Iterator[tuple]) -> Iterator[tuple]:
         for shard, island, keys, sizes, elites in rows:
             rng = random.Random(f"{seed} {shard} {island}")
-            packings = [_groups(e) for e in elites if e]
+            rated = lambda packing: (_worth(packing, sizes, capacity), packing)
+            packings = sorted((rated(_groups(e)) for e in elites if e), key=itemgetter(0))
             least = -(-sum(sizes) // capacity)
-            while len(packings) < POPULATION and (not packings or len(packings[0]) > least):
-                packings.append(best_fit([], range(len(sizes)), sizes, capacity, rng if packings or island else None))
-            packings.sort(key=lambda p: _worth(p, sizes, capacity))
+            while len(packings) < POPULATION and (not packings or packings[0][0][0] > least):
+                packings.append(rated(best_fit([], range(len(sizes)), sizes, capacity, rng if packings or island else None)))
+                packings.sort(key=itemgetter(0))
             for _ in range(CHILDREN):
-                if len(packings[0]) <= least:
+                if packings[0][0][0] <= least:
                     break
-                first, second = rng.sample(packings, 2)
-                packings.append(cross(first, second, sizes, capacity, rng))
-                packings.sort(key=lambda p: _worth(p, sizes, capacity))
+                (_, first), (_, second) = rng.sample(packings, 2)
+                packings.append(rated(cross(first, second, sizes, capacity, rng)))
+                packings.sort(key=itemgetter(0))
                 del packings[POPULATION:]
-            bins, fill = _worth(packings[0], sizes, capacity)
-            yield shard, island, keys, sizes, [_numbers(p, len(sizes)) for p in packings], bins, -fill
+            bins, fill = packings[0][0]
+            yield shard, island, keys, sizes, [_numbers(p, len(sizes)) for _, p in packings], bins, -fill
 
     return breed
 

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 VOCABULARY = "word_bpe_49k.json"
 
 #: Words kept per cache and half; two halves of this size are in memory at most.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 800_000
 #: Longer words are encoded each time and not kept.
 LONGEST_KEPT = 40
 #: Marks that may follow a word's letters as a unit of their own; an apostrophe may begin a suffix.
