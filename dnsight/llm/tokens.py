@@ -19,8 +19,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 VOCABULARY = "word_bpe_49k.json"
 
-#: Words kept per cache and half; two halves of this size are in memory at most.
-KEPT_WORDS = 800_000
+#: Words kept before a cache starts anew, about 100 MB. An executor may hold more Python
+#: workers than it has cores, each with a cache of its own.
+KEPT_WORDS = 400_000
 #: Longer words are encoded each time and not kept.
 LONGEST_KEPT = 40
 #: Marks that may follow a word's letters as a unit of their own; an apostrophe may begin a suffix.
@@ -37,18 +38,14 @@ class _Words(dict):
 
     def __init__(self, path: str):
         super().__init__()
-        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def __missing__(self, word: str) -> bytes:
-        found = self.older.get(word)
-        if found is None:
-            found = self._encode(word)
+        found = self._encode(word)
         if len(word) <= LONGEST_KEPT:
             if len(self) >= KEPT_WORDS:
-                self.older = dict(self)
                 self.clear()
             self[word] = found
         return found
