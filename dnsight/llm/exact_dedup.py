@@ -19,7 +19,7 @@ from dnsight.llm.batches import map_rows
 from dnsight.sources.tables import run_dir
 
 #: Bytes of text that a task's first trie may hold before it is written out.
-TRIE_BYTES = 48 << 20
+TRIE_BYTES = 24 << 20
 
 
 class Terminal:
@@ -193,6 +193,8 @@ def _owners(rows: Iterator[tuple]) -> Iterator[tuple]:
 
 def without_exact_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each group of equal texts, all columns unchanged."""
-    kept = exact_duplicates(documents).where("kept").select("doc_id").distinct()
-    same = documents["doc_id"].eqNullSafe(kept["doc_id"])
-    return documents.join(kept, same, "left_semi").dropDuplicates(documents.columns)
+    rows = exact_duplicates(documents).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    kept = rows.where("kept")
+    chosen = lambda ids: documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+    # Whole rows are compared only where an id repeats.
+    return chosen(kept.where("rows = 1")).union(chosen(kept.where("rows > 1")).dropDuplicates(documents.columns))

@@ -28,6 +28,7 @@ def count_tokens(documents: DataFrame, columns: Sequence[str], vocabulary: str |
         words = word_ids(vocabulary)
         for *row, text in rows:
             yield (*row, words.count(text) if text else 0)
+        words.clear()
 
     chosen = documents.select(*columns, F.col("text").alias("_text"))
     return map_rows(chosen, count, documents.select(*columns).schema.add("n_tokens", "long"))

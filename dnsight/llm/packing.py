@@ -51,6 +51,7 @@ def token_pieces(
             for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[at : at + 4 * capacity]
                 yield doc_id, piece, at // 4, len(part) // 4, part
+        words.clear()
 
     return map_rows(documents.select("doc_id", "text"), cut, PIECES)
 

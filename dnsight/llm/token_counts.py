@@ -66,6 +66,7 @@ def count_section_tokens(documents: DataFrame, vocabulary: str | None = None) ->
             counts = attribute(starts, ends, [s[1:] for s in named])
             for at, ((name, start, end), tokens) in enumerate(zip(named, counts.tolist())):
                 yield doc_id, at, name, start, end, tokens
+        words.clear()
 
     columns = ["doc_id", "text", *(["sections"] if given else [])]
     return map_rows(

@@ -19,9 +19,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 VOCABULARY = "word_bpe_49k.json"
 
-#: Words kept before a cache starts anew, about 100 MB. An executor may hold more Python
-#: workers than it has cores, each with a cache of its own.
-KEPT_WORDS = 400_000
+#: Words kept before a cache starts anew, about 80 MB. Each task empties its worker's cache
+#: when it ends: frequent words are soon there again, and idle workers hold no memory.
+KEPT_WORDS = 320_000
 #: Longer words are encoded each time and not kept.
 LONGEST_KEPT = 40
 #: Marks that may follow a word's letters as a unit of their own; an apostrophe may begin a suffix.
@@ -101,7 +101,7 @@ def vocabulary_path(path: str | None) -> str:
 
 @lru_cache(maxsize=1)
 def word_ids(path: str | None = None) -> WordIds:
-    """This process's id cache; Spark keeps its Python workers, so later tasks find it warm."""
+    """This process's tokenizer with its id cache; Spark keeps its Python workers for later tasks."""
     return WordIds(vocabulary_path(path))
 
 
