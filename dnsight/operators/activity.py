@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dnsight.functions import timeutil as tu
+from dnsight.functions.domains import clean_domain
 from dnsight.operators.enrich import distinct_logs, exclude_devices, status_lookup, with_calendar
 
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
@@ -226,3 +227,58 @@ def reply_latency_hours(
         "max_reply_sec",
         "outage_queries",
     )
+
+
+def status_breakdown(logs: DataFrame, status: DataFrame) -> DataFrame:
+    """Volume, clients and share of all queries per status, most used first.
+
+    Every known code has a row, used or not; codes without an entry and NULL
+    have one each as well, without name or description.
+    """
+    lg = distinct_logs(logs.select("id", "status", "client"))
+    used = lg.groupBy("status").agg(
+        _count().alias("num_queries"), F.count_distinct("client").alias("clients")
+    )
+    total = used.agg(F.sum("num_queries")).scalar()
+    known = status.select("status_id", "status_name", "result", "description")
+    every = known.join(used, known["status_id"] == used["status"], "full")
+    queries = F.coalesce("num_queries", F.lit(0)).cast("long")
+    return every.select(
+        F.coalesce("status", "status_id").alias("status"),
+        "status_name",
+        "result",
+        "description",
+        queries.alias("num_queries"),
+        F.coalesce("clients", F.lit(0)).cast("long").alias("clients"),
+        F.try_divide(queries, total).alias("share"),
+    ).orderBy(F.desc("num_queries"), F.asc_nulls_last("status"))
+
+
+def daily_report(window: DataFrame, all_time: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Per local date and device: queries, blocked ones, domains, new domains and flagged hours.
+
+    ``window`` is the view of the reported dates and ``all_time`` the view of
+    all stored logs: a domain is new on the first date the device queried it.
+    ``flagged`` holds the device-hours to count.
+    """
+    device, date = F.col("friendly_name").alias("device"), tu.local_date("date_time").alias("date")
+    name = clean_domain("domain").alias("clean_domain")
+    asked = window.groupBy(date, device, name).agg(
+        _count().alias("n"), F.count_if(F.col("query_result") == "blocked").alias("blocked")
+    )
+    seen = all_time.groupBy(device, name).agg(F.min(tu.local_date("date_time")).alias("first_date"))
+    known = asked.alias("a").join(
+        seen.alias("s"),
+        F.col("a.device").eqNullSafe(F.col("s.device")) & (F.col("a.clean_domain") == F.col("s.clean_domain")),
+        "left",
+    )
+    days = known.groupBy("date", F.col("a.device").alias("device")).agg(
+        F.sum("n").alias("total_queries"),
+        F.sum("blocked").alias("blocked_queries"),
+        F.count("a.clean_domain").alias("domains"),
+        F.count_if(F.col("first_date") == F.col("date")).alias("new_domains"),
+    )
+    hours = flagged.groupBy(tu.local_date("day_hour").alias("date"), "device").agg(
+        _count().alias("flagged_hours")
+    )
+    return days.join(hours, ["date", "device"], "left").fillna(0, ["flagged_hours"])

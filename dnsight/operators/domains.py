@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsight.functions import timeutil as tu
-from dnsight.functions.domains import DEVICE_RULES, DOMAIN_RULES, clean_domain, first_match
+from dnsight.functions.domains import (
+    DEVICE_RULES,
+    DOMAIN_RULES,
+    ascii_lower,
+    clean_domain,
+    first_match,
+)
 from dnsight.operators.enrich import STUDY_END, distinct_logs
 from dnsight.operators.topk import top_k_per_group
 
@@ -287,3 +293,41 @@ def device_domain_churn(v: DataFrame, until: str = STUDY_END) -> DataFrame:
             F.sum("_gone").cast("long").alias("dropped_domains"),
         )
     )
+
+
+def dns_tunnel_suspects(
+    logs: DataFrame, min_label: int = 40, tz: str = tu.DEFAULT_ZONE
+) -> DataFrame:
+    """Clients that query many long, ever-changing names under one domain.
+
+    Data smuggled out through a resolver sits in the labels before the last
+    two. Names with such a label of at least ``min_label`` characters are
+    counted per client and parent domain, each distinct name once;
+    ``payload_chars`` is what they could have carried.
+    """
+    name = ascii_lower(F.regexp_replace(clean_domain("domain"), r"\.\z", ""))
+    labels = F.split(name, r"\.")
+    payload = F.slice(labels, 1, F.greatest(F.size(labels) - 2, F.lit(0)))
+    long = logs.where(F.col("client").isNotNull() & (F.length("domain") >= F.lit(min_label)))
+    long = long.where(F.exists(payload, lambda part: F.length(part) >= F.lit(min_label)))
+    # Few rows are left to compare by id.
+    rows = distinct_logs(long.select("id", "timestamp", "client", "domain"))
+    names = (
+        rows.select("client", name.alias("name"), tu.local_time("timestamp", tz).alias("_t"))
+        .groupBy("client", "name")
+        .agg(_count().alias("n"), F.min("_t").alias("first"), F.max("_t").alias("last"))
+    )
+    parts = F.split("name", r"\.")
+    return (
+        names.groupBy("client", F.array_join(F.slice(parts, -2, 2), ".").alias("parent"))
+        .agg(
+            _count().alias("long_names"),
+            F.sum("n").alias("num_queries"),
+            F.sum(
+                F.length(F.array_join(F.slice(parts, 1, F.size(parts) - 2), "")).cast("long")
+            ).alias("payload_chars"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+        )
+        .orderBy(F.desc("payload_chars"), "client", "parent")
+    )

@@ -6,7 +6,7 @@ text) that any map front end can draw.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsight.functions.addresses import ipv4_number, is_ipv4
@@ -240,3 +240,35 @@ def address_validation(logs: DataFrame, devices: DataFrame, resolutions: DataFra
         is_ipv4("address").alias("is_ipv4"),
         ipv4_number("address").cast("long").alias("address_number"),
     )
+
+
+def traffic_by_country(v: DataFrame, resolutions: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per device and country: queries, those blocked, domains, share and first contact.
+
+    Queries without a located domain belong to the NULL country. Rows are
+    counted per (device, cleaned domain) before any name is resolved.
+    """
+    pairs = v.groupBy(
+        F.col("friendly_name").alias("device"), clean_domain("domain").alias("clean_domain")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("query_result") == "blocked").alias("blocked"),
+        F.min("date_time").alias("first"),
+    )
+    located = geolocate(resolve(pairs, resolutions, "clean_domain", "safe"), blocks, "target_ip")
+    per = located.groupBy("device", "country").agg(
+        F.sum("n").alias("num_queries"),
+        F.sum("blocked").alias("blocked_queries"),
+        F.count("clean_domain").alias("domains"),
+        F.min("first").alias("first_seen"),
+    )
+    total = F.sum("num_queries").over(Window.partitionBy("device"))
+    return per.select(
+        "device",
+        "country",
+        "num_queries",
+        "blocked_queries",
+        "domains",
+        (F.col("num_queries") / total).alias("share"),
+        "first_seen",
+    )

@@ -198,3 +198,15 @@ def quarantine_split(logs: DataFrame, status: DataFrame) -> tuple[DataFrame, Dat
     accepted = tagged.where(F.col("reason").isNull()).drop("reason")
     rejected = tagged.where(F.col("reason").isNotNull()).distinct()
     return accepted, rejected
+
+
+def check_register(devices: DataFrame) -> DataFrame:
+    """``devices`` unchanged; fails if an id or (hwaddr, ip) repeats or a category is unknown."""
+    found = {
+        "repeated ids": _repeated(devices, ["id"]).first()[0],
+        "repeated (hwaddr, ip) pairs": _repeated(devices, ["hwaddr", "ip"]).first()[0],
+        "unknown categories": devices.where(~F.col("device_type").isin(list(DEVICE_CATEGORIES))).count(),
+    }
+    if any(found.values()):
+        raise ValueError(f"device register: {found}")
+    return devices

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dnsight.functions import timeutil as tu
+from dnsight.functions.domains import clean_domain
 from dnsight.functions.numeric import round_half_away
 
 
@@ -215,3 +216,96 @@ def seasonal_zscores(h: DataFrame) -> DataFrame:
     variance = F.try_divide(F.sum(x * x).over(w) - x * x, others) - mean * mean
     z = F.when(F.col("device").isNotNull(), (x - mean) / F.sqrt(F.greatest(variance, mean)))
     return cal.select("device", "day_hour", "dow", "hour", "num_queries", z.alias("zscore"))
+
+
+def spike_alerts(h: DataFrame, min_hours: int = 10, threshold: float = 3.0) -> DataFrame:
+    """Device-hours that stand out from the device's earlier hours alone.
+
+    An hour is scored once ``min_hours`` earlier active hours are known and
+    these vary; what comes later never changes its score.
+    """
+    earlier = (
+        Window.partitionBy("device")
+        .orderBy("day_hour")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    x = F.col("num_queries")
+    scored = h.where(F.col("device").isNotNull()).select(
+        "device",
+        "day_hour",
+        "num_queries",
+        F.count(x).over(earlier).alias("earlier_hours"),
+        F.try_divide(x - F.avg(x).over(earlier), F.stddev_pop(x).over(earlier)).alias("zscore"),
+    )
+    # The slack keeps a score that equals the threshold but for rounding.
+    return scored.where(
+        (F.col("earlier_hours") >= F.lit(min_hours)) & (F.col("zscore") >= F.lit(threshold - 1e-9))
+    )
+
+
+def anomaly_incidents(v: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Runs of flagged hours per device, each with the domain that explains it best.
+
+    Flagged hours that follow each other on the wall clock are one incident.
+    Its domain is the one queried most beyond what the device usually asks of
+    it in as many unflagged hours. ``network_wide`` tells whether many devices
+    spiked in one of its hours.
+    """
+    # The counts per domain are read by the scores, the usual rates and the incidents.
+    asked = (
+        v.groupBy(
+            F.col("friendly_name").alias("device"),
+            tu.hour_start("date_time").alias("day_hour"),
+            clean_domain("domain").alias("clean_domain"),
+        )
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
+    )
+    hourly = asked.groupBy("device", "day_hour").agg(F.sum("n").alias("num_queries"))
+    scored = with_zscore(hourly)
+    wide = network_wide_events(scored, threshold).select("day_hour", F.lit(True).alias("wide"))
+    clock = F.floor(tu.wall_seconds("day_hour") / 3600)
+    in_order = F.row_number().over(Window.partitionBy("device").orderBy("day_hour"))
+    flagged = (
+        anomalous_hours(scored, threshold)
+        .withColumn("run", clock - in_order)
+        .join(wide, "day_hour", "left")
+        .checkpoint()
+    )
+    incidents = flagged.groupBy("device", "run").agg(
+        F.min("day_hour").alias("start_hour"),
+        F.max("day_hour").alias("end_hour"),
+        F.sum("num_queries").alias("num_queries"),
+        F.max("zscore").alias("peak_zscore"),
+        F.max(F.coalesce("wide", F.lit(False))).alias("network_wide"),
+        F.count(F.lit(1)).alias("hours"),
+    )
+    hours = ["device", "day_hour"]
+    quiet = hourly.join(flagged, hours, "left_anti").groupBy("device").agg(
+        F.count(F.lit(1)).alias("quiet_hours")
+    )
+    usual = (
+        asked.join(flagged, hours, "left_anti")
+        .groupBy("device", F.coalesce("clean_domain", F.lit("")).alias("_name"))
+        .agg(F.sum("n").alias("usual"))
+    )
+    during = (
+        asked.join(flagged.select(*hours, "run"), hours)
+        .groupBy("device", "run", "clean_domain")
+        .agg(F.sum("n").alias("domain_queries"))
+        .withColumn("_name", F.coalesce("clean_domain", F.lit("")))
+        .join(usual, ["device", "_name"], "left")
+        .join(quiet, "device", "left")
+        .join(incidents.select("device", "run", "hours"), ["device", "run"])
+    )
+    rate = F.coalesce(F.try_divide("usual", "quiet_hours"), F.lit(0.0))
+    excess = F.col("domain_queries") - F.col("hours") * rate
+    order = F.struct(-F.col("excess_queries"), F.col("clean_domain").isNull(), F.col("clean_domain"))
+    cause = (
+        during.withColumn("excess_queries", excess)
+        .groupBy("device", "run")
+        .agg(F.min_by(F.struct("clean_domain", "domain_queries", "excess_queries"), order).alias("c"))
+    )
+    return incidents.join(cause, ["device", "run"]).select(
+        "device", "start_hour", "end_hour", "num_queries", "peak_zscore", "network_wide", "c.*"
+    )

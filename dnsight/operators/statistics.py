@@ -166,3 +166,42 @@ def approx_distinct_domains(v: DataFrame, rsd: float = 0.01) -> DataFrame:
     return v.groupBy(F.col("friendly_name").alias("device")).agg(
         F.approx_count_distinct("domain", rsd).cast("double").alias("distinct_domains_est")
     )
+
+
+def volume_shift_dates(v_all_time: DataFrame, min_days: int = 7) -> DataFrame:
+    """The date on which each named device's daily volume changed most lastingly.
+
+    Each active day with at least ``min_days`` active days before it and from
+    it on may split the history. The best split leaves the least squared
+    spread of the counts' logarithms around the mean of their own side; of
+    equally good ones the earliest is taken.
+    """
+    days = _named_daily(v_all_time).withColumn("_ln", F.ln("num_queries"))
+    by_date = Window.partitionBy("device").orderBy("date")
+    sides = {
+        "before": by_date.rowsBetween(Window.unboundedPreceding, -1),
+        "after": by_date.rowsBetween(Window.currentRow, Window.unboundedFollowing),
+    }
+    split = days.select(
+        "device",
+        "date",
+        *[F.count("_ln").over(w).alias(f"days_{side}") for side, w in sides.items()],
+        *[F.avg("_ln").over(w).alias(f"mean_{side}") for side, w in sides.items()],
+        *[F.var_pop("_ln").over(w).alias(f"variance_{side}") for side, w in sides.items()],
+    ).where(f"days_before >= {int(min_days)} and days_after >= {int(min_days)}")
+    spread = F.expr("days_before * variance_before + days_after * variance_after")
+    least = F.min("_spread").over(Window.partitionBy("device"))
+    best = split.withColumn("_spread", spread).withColumn("_least", least)
+    first = (
+        best.where(F.col("_spread") <= F.col("_least") + 1e-9)
+        .groupBy("device")
+        .agg(F.min_by(F.struct("*"), "date").alias("s"))
+    )
+    return first.select(
+        "device",
+        F.col("s.date").alias("shift_date"),
+        (F.col("s.days_before") + F.col("s.days_after")).alias("active_days"),
+        F.exp("s.mean_before").alias("typical_before"),
+        F.exp("s.mean_after").alias("typical_after"),
+        F.exp(F.col("s.mean_after") - F.col("s.mean_before")).alias("ratio"),
+    )

@@ -80,6 +80,11 @@ def reply_latency_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.reply_latency_hours(v)
 
 
+def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the resolver did with all queries: volume per status code, in words."""
+    return activity.status_breakdown(common.logs(spark, data_dir), common.status(spark, data_dir))
+
+
 def recent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.recent_queries(common.logs(spark, data_dir))
 

@@ -73,6 +73,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.threshold_sweep(_hourly(spark, data_dir))
 
 
+def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged hours joined into incidents, with the domain behind each."""
+    return series.anomaly_incidents(common.view(spark, data_dir))
+
+
 def iterative_anomaly_refinement(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.iterative_refinement(_hourly(spark, data_dir))
 

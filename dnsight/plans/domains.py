@@ -83,6 +83,11 @@ def query_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.query_cadence(common.view(spark, data_dir))
 
 
+def dns_tunnel_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients that may smuggle data out inside query names."""
+    return domains.dns_tunnel_suspects(common.logs(spark, data_dir))
+
+
 def heavy_hitter_domains(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return domains.heavy_hitter_domains(common.logs(spark, data_dir), k)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnsight.operators import registry, series
+from dnsight.operators import activity, registry, series
 from dnsight.plans import common
 from dnsight.sources import writers
 from dnsight.sources.tables import run_dir, table_path
@@ -64,6 +64,29 @@ def classify_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def build_device_register(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The finished register: sightings merged in, then labels and categories applied; read back."""
+    out_dir = out_dir or run_dir(spark, "build_device_register")
+    merged = upsert_network_devices(spark, data_dir, f"{out_dir}/merged")
+    labelled = registry.label_devices(merged, common.table(spark, data_dir, "device_labels"))
+    classed = registry.classify_devices(labelled, common.table(spark, data_dir, "device_classes"))
+    return registry.check_register(common.write_read(classed, f"{out_dir}/network_devices"))
+
+
+def nightly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the exports, refresh the register, and report each device's days from the stored log."""
+    out_dir = out_dir or run_dir(spark, "nightly_report")
+    ingest_dns_logs(spark, data_dir, out_dir)
+    devices = build_device_register(spark, data_dir, f"{out_dir}/register")
+    status, store = common.status(spark, data_dir), f"{out_dir}/logs"
+    window = common.stored_view(spark, store, status, devices)
+    all_time = common.stored_view(spark, store, status, devices, start=None, end=None)
+    flagged = series.anomalous_hours(series.with_zscore(series.hourly_counts(window)))
+    return activity.daily_report(window, all_time, flagged)
+
+
 def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.audit_constraints(
         common.logs(spark, data_dir), common.status(spark, data_dir), common.devices(spark, data_dir)
@@ -116,6 +139,11 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     return _log_tables(spark, data_dir, "stream_hourly_counts", ("hourly",), out_dir).hourly_counts()
 
 
+def stream_spike_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Device-hours that stood out from what the device had done before, as of the last export."""
+    return _log_tables(spark, data_dir, "stream_spike_alerts", ("alerts",), out_dir).spike_alerts()
+
+
 def stream_retry_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

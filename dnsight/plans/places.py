@@ -83,6 +83,13 @@ def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.lookup_coverage(_contacts(spark, data_dir), _res(spark, data_dir), _geo(spark, data_dir))
 
 
+def traffic_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each device's queries lead, and how many were blocked before."""
+    return places.traffic_by_country(
+        common.view(spark, data_dir), _res(spark, data_dir), _geo(spark, data_dir)
+    )
+
+
 def address_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.address_validation(
         common.logs(spark, data_dir), common.devices(spark, data_dir), _res(spark, data_dir)

@@ -24,6 +24,11 @@ def baseline_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.baseline_shift(common.view(spark, data_dir, start=None, end=None))
 
 
+def volume_shift_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date of each device's most lasting change in daily volume."""
+    return statistics.volume_shift_dates(common.view(spark, data_dir, start=None, end=None))
+
+
 def day_group_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.day_group_uplift(common.view(spark, data_dir))
 

@@ -57,6 +57,13 @@ def read_increments(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).parquet(path)
 
 
+def latest_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of the last batch, for tables that every batch writes anew."""
+    stored = read_increments(spark, path, schema)
+    last = stored.agg(F.max(BATCH)).first()[0]
+    return stored.where(F.col(BATCH).eqNullSafe(F.lit(last))).drop(BATCH)
+
+
 # ---- hourly series -------------------------------------------------------
 
 

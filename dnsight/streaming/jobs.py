@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dnsight.operators import registry
+from dnsight.operators.series import spike_alerts
 from dnsight.sources.schemas import DEVICE_OBSERVATIONS, NETWORK_DEVICES
 from dnsight.streaming import derived
 from dnsight.streaming.logstore import (
@@ -26,7 +27,7 @@ from dnsight.streaming.logstore import (
     run_until_caught_up,
 )
 
-SERIES = ("hourly", "outage", "sessions")
+SERIES = ("hourly", "outage", "sessions", "alerts")
 
 
 @dataclass
@@ -43,6 +44,9 @@ class LogTables:
     def hourly_counts(self) -> DataFrame:
         return derived.hourly_series(self.spark, f"{self.out_dir}/hourly", self.schemas["hourly"])
 
+    def spike_alerts(self) -> DataFrame:
+        return derived.latest_version(self.spark, f"{self.out_dir}/alerts", self.schemas["alerts"])
+
     def outage_hours(self) -> DataFrame:
         return derived.outage_hours(
             self.spark,
@@ -77,6 +81,8 @@ def stream_log_tables(
     unknown = set(series) - set(SERIES)
     if unknown:
         raise ValueError(f"unknown series: {sorted(unknown)}")
+    if "alerts" in series:  # they are worked out from the hourly series
+        series = (*series, "hourly")
     if ({"hourly", "sessions"} & set(series)) and (status is None or devices is None):
         raise ValueError("the hourly series and sessions need the status and device tables")
     store = f"{out_dir}/logs"
@@ -87,6 +93,9 @@ def stream_log_tables(
         schemas["hourly"] = derived.create_increments(
             derived.hourly_increment(empty, status, devices), f"{out_dir}/hourly"
         )
+    if "alerts" in series:
+        none = derived.hourly_series(spark, f"{out_dir}/hourly", schemas["hourly"])
+        schemas["alerts"] = derived.create_increments(spike_alerts(none), f"{out_dir}/alerts")
     if "outage" in series:
         totals, outage = derived.outage_increments(empty)
         schemas["hour_totals"] = derived.create_increments(totals, f"{out_dir}/hour_totals")
@@ -102,6 +111,11 @@ def stream_log_tables(
             derived.write_increment(
                 derived.hourly_increment(new_rows, status, devices), f"{out_dir}/hourly", batch_id
             )
+        if "alerts" in series:
+            # A late row can add, change or undo alerts of all later hours, so each
+            # batch writes them anew from the series, which has a row per device-hour.
+            hourly = derived.hourly_series(spark, f"{out_dir}/hourly", schemas["hourly"])
+            derived.write_increment(spike_alerts(hourly), f"{out_dir}/alerts", batch_id)
         if "outage" in series:
             totals, outage = derived.outage_increments(new_rows)
             derived.write_increment(totals, f"{out_dir}/hour_totals", batch_id)
@@ -174,8 +188,5 @@ def latest_snapshot(
     spark: SparkSession, snapshots: str, schema: T.StructType, devices: DataFrame
 ) -> DataFrame:
     """The newest register snapshot, or the starting register when no batch ran."""
-    stored = derived.read_increments(spark, snapshots, schema)
-    last = stored.agg(F.max(derived.BATCH)).first()[0]
-    if last is None:
-        return devices
-    return stored.where(F.col(derived.BATCH) == last).drop(derived.BATCH)
+    stored = derived.latest_version(spark, snapshots, schema)
+    return devices if stored.isEmpty() else stored
