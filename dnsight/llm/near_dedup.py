@@ -8,8 +8,8 @@ copied a million times is compared once.
 
 Bands are searched in steps. First every document is compared with one leader
 of each of its buckets, then those left outside the leader's group with one
-member of that group after another, for as long as this links anything. Each
-step is linear in the buckets' sizes and joins large groups of near copies.
+member of that group after another, for as long as many of these pairs are links.
+Each step is linear in the buckets' sizes and joins large groups of near copies.
 What still shares a bucket but no group is compared in blocks of documents that
 had the same leader: a task counts the common shingles of two blocks at once and
 returns links only, so that no group is ever written out pair by pair.
@@ -37,6 +37,10 @@ SIMILARITY = 80
 BANDS = 40
 BAND_VALUES = 6
 
+#: Members of a leader's group are tried one after another while a tenth of a step's pairs are
+#: links. Fewer links are cheaper to find in blocks, which give the same groups.
+LINKS_IN_STEP = 0.1
+
 #: Bytes of shingle sets, on average, in a block that is compared at once.
 BLOCK_BYTES = 4 << 20
 
@@ -132,17 +136,21 @@ def near_duplicates(
     pairs = buckets.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     linked = 100 * F.col("shared") >= similarity * F.col("joint")
     steps: list[DataFrame] = []
+    grouped = None
     while True:
         _shared_counts(pairs, sets).write.parquet(f"{out_dir}/pairs_{len(steps)}")
         steps.append(spark.read.parquet(f"{out_dir}/pairs_{len(steps)}"))
+        links = steps[-1].where(linked).select("a", "b")
+        if grouped is not None:
+            # The groups so far stand for the links that made them.
+            links = links.union(grouped.select("node", "component"))
+            compared, near = steps[-1].agg(F.count(F.lit(1)), F.count_if(linked)).first()
+            if near <= LINKS_IN_STEP * compared:
+                break
+        grouped = connected_components(links, "a", "b", f"{out_dir}/groups_{len(steps)}")
         measured = reduce(DataFrame.union, steps)
-        if steps[-1].where(linked).isEmpty():
-            break
-        grouped = connected_components(measured.where(linked), "a", "b", f"{out_dir}/groups_{len(steps)}")
         pairs = _outsiders(buckets, grouped, similarity, len(steps)).join(measured, ["a", "b"], "left_anti")
-    links = measured.where(linked).select("a", "b").union(twins)
-    if len(steps) > 1:
-        links = links.union(_links_in_blocks(_placed(buckets, grouped), sets, similarity))
+    links = links.union(twins).union(_links_in_blocks(_placed(buckets, grouped), sets, similarity))
     merged = connected_components(links, "a", "b", f"{out_dir}/groups")
 
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
