@@ -7,16 +7,18 @@ Parquet and read again, so a lost executor repeats one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dnsight.llm import jobs, quality
 from dnsight.llm.exact_dedup import without_exact_duplicates
 from dnsight.llm.near_dedup import without_near_duplicates
+from dnsight.llm.rows import ROW, number_rows, numbered
 from dnsight.sources.tables import run_dir
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from the folder's labels."""
-    return quality.with_good_quality(docs, quality.train(docs, jobs.table(spark, sf_dir, "labels")))
+    """Documents that the quality classifier accepts, numbered; it learns from the folder's labels."""
+    return number_rows(quality.with_good_quality(docs, quality.train(docs, jobs.table(spark, sf_dir, "labels"))))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +32,11 @@ def distinct_enough(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that bring each source to its weight."""
-    taken = jobs.mixture(docs).where("copies > 0").select("doc_id").distinct()
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["doc_id"]), "left_semi")
+    """Each document as often as it takes to bring its source to its weight."""
+    docs = numbered(docs)
+    taken = jobs.mixture(docs, carried=[ROW]).where("copies > 0").select(ROW, F.col("copies").alias("_copies"))
+    repeated = docs.join(taken, ROW).withColumn("_copies", F.explode(F.array_repeat("_copies", F.col("_copies"))))
+    return repeated.drop(ROW, "_copies")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,10 @@ URL_RULES = (
 
 #: The mixture: two domains of sources count alike, and in each English twice as much as another language.
 MIXTURE_WEIGHTS = {(domain, "en"): 2.0 for domain in ("broad", "narrow")}
-#: It takes this share of all tokens, so that sources above their weight are cut and the rest stay whole.
+#: It takes this share of all tokens. Sources above their weight are cut, and documents of those
+#: below it are taken up to this many times.
 MIXTURE_SHARE = 0.9
+MIXTURE_EPOCHS = 4
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,8 +105,11 @@ def source_levels() -> dict[str, Column]:
     }
 
 
-def mixture(documents: DataFrame) -> DataFrame:
-    return mixing.mix(documents, source_levels(), MIXTURE_WEIGHTS, share=MIXTURE_SHARE)
+def mixture(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """How often the mixture takes each of ``documents``, with the columns that ``carried`` names."""
+    return mixing.mix(
+        documents, source_levels(), MIXTURE_WEIGHTS, share=MIXTURE_SHARE, epochs=MIXTURE_EPOCHS, carried=carried
+    )
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

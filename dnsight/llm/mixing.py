@@ -61,6 +61,7 @@ def mix(
     epochs: int = 1,
     seed: int = 11,
     vocabulary: str | None = None,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Per row, how often the mixture takes it: ``doc_id``, the levels, ``n_tokens`` and ``copies``.
 
@@ -71,12 +72,13 @@ def mix(
     A document is taken at most ``epochs`` times and a leaf never exceeds its
     budget. Documents without tokens are taken where their place in the order
     is. The order depends on ``seed``, id and text size only; rows that repeat
-    an id are told apart by row. Every row is returned, with 0 copies if left out.
+    an id are told apart by row. Every row is returned, with 0 copies if left out,
+    and with the columns of ``documents`` that ``carried`` names.
     """
     names = list(levels)
     keys = [f"level_{at}" for at in range(len(names))]
-    row = documents.select("doc_id", "text", *(column.cast("string").alias(key) for key, column in zip(keys, levels.values())))
-    counted = count_tokens(row, ["doc_id", *keys], vocabulary).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    row = documents.select("doc_id", "text", *carried, *(column.cast("string").alias(key) for key, column in zip(keys, levels.values())))
+    counted = count_tokens(row, ["doc_id", *carried, *keys], vocabulary).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     plain = counted.withColumns({key: F.coalesce(key, F.lit("\0")) for key in keys})
 
     leaves = plain.groupBy(keys).agg(F.sum("n_tokens").cast("double").alias("size"))
@@ -107,7 +109,11 @@ def mix(
     up_to = F.col("_before") + F.sum("n_tokens").over(within)
     copies = F.col("whole") + (up_to <= F.col("left") + 1e-6).cast("int")
     return ends.withColumn("copies", F.least(copies, F.lit(epochs))).select(
-        "doc_id", *(F.when(F.col(key) != "\0", F.col(key)).alias(name) for key, name in zip(keys, names)), "n_tokens", "copies"
+        "doc_id",
+        *(F.when(F.col(key) != "\0", F.col(key)).alias(name) for key, name in zip(keys, names)),
+        "n_tokens",
+        "copies",
+        *carried,
     )
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mixed_sources
 from dnsight.llm.jobs import URL_RULES, quality_scores, table
 from dnsight.llm.mixing import mix
 from dnsight.llm.quality import fit, score_quality, train, with_good_quality
@@ -69,6 +70,22 @@ def test_mixture_gives_each_leaf_its_share(spark, epochs):
         assert share - 30 <= taken[key] <= share + 1e-6, key
 
 
+def test_mixed_sources_repeat_the_documents_of_scarce_languages(spark):
+    size = {"en": 600, "de": 170, "fr": 160, "es": 70}
+    langs = [lang for lang, count in size.items() for _ in range(count)]
+    # Some rows share an id or have none; each counts by itself.
+    rows = [(None if i % 50 == 0 else i // 2, f"{i} " + "word " * 20, lang, f"s{i % 2}") for i, lang in enumerate(langs)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = mixed_sources(spark, documents, "")
+    assert mixed.columns == documents.columns
+    got = Counter(tuple(r) for r in mixed.collect())
+    assert set(got) <= set(rows)
+    for lang, share in {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}.items():
+        copies = [got[r] for r in rows if r[2] == lang]
+        assert abs(sum(copies) / got.total() - share) < 0.02
+        assert max(copies) - min(copies) <= 1
+
+
 def test_mixture_of_odd_rows(spark):
     rows = [(1, None, "a"), (1, None, "a"), (None, "some words", None), (2, "", "b"), (3, "x " * 50_000, "b")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
