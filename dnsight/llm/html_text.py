@@ -3,8 +3,10 @@
 The first pass decides blocks by length, link density and the share of stop
 words, and leaves short ones open. The second gives each open block the label
 of its nearest decided neighbours. Containers that a page names itself help
-both passes: text in menus, footers and the like is never main text, and the
-bounds of an article count as decided neighbours.
+both passes: text in menus, footers and the like is not main text, and the
+bounds of an article count as decided neighbours. A name alone doesn't make
+furniture of what holds an article or much prose: "has-sidebar" may name the
+whole page's layout.
 """
 
 from __future__ import annotations
@@ -48,8 +50,9 @@ BLOCK_TAGS = frozenset(
 SILENT_TAGS = frozenset(
     "audio button canvas datalist head iframe math noscript object script select style svg template textarea title video".split()
 )
-#: Page furniture, by element and by the words in class, id and role attributes.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+#: Page furniture, by element and by the words in class, id and role attributes. A form counts as
+#: named only, since some pages lie in one as a whole.
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent
     contentinfo cookie cookies disqus footer form legal login masthead menu modal nav navbar navigation
@@ -69,13 +72,17 @@ GOOD, BAD, OPEN = "good", "bad", "open"
 
 
 class _Blocks(HTMLParser):
-    """A page as blocks ``[text, characters in links, in furniture, number of the content container]``."""
+    """A page as blocks ``(text, characters in links, number of the wrapper, number of the content container)``."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, bool, int]] = []
-        self.open: list[tuple[str, str]] = []  # tag and what it means: silent, furniture, content or nothing
-        self.depth = {"silent": 0, "furniture": 0, "content": 0, "link": 0}
+        self.blocks: list[tuple[str, int, int, int]] = []
+        self.open: list[tuple[str, str]] = []  # tag and what it means: silent, furniture, named, content, link or nothing
+        self.depth = {"silent": 0, "content": 0, "link": 0}
+        # What may be furniture: the number of the one around it, and whether its tag alone says so.
+        self.wrappers: list[tuple[int, bool]] = [(0, False)]
+        self.wrapper = 0
+        self.cleared = {0}
         self.containers = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -84,7 +91,7 @@ class _Blocks(HTMLParser):
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
             inside = self.containers if self.depth["content"] else 0
-            self.blocks.append((text, self.linked, self.depth["furniture"] > 0, inside))
+            self.blocks.append((text, self.linked, self.wrapper, inside))
         self.parts, self.linked = [], 0
 
     def _meaning(self, tag: str, attributes: list) -> str:
@@ -92,12 +99,49 @@ class _Blocks(HTMLParser):
             return "silent"
         if tag == "a":
             return "link"
-        named = " ".join(v for k, v in attributes if v and k in ("class", "id", "role")).lower()
+        if tag in CONTENT_TAGS:
+            return "content"
         if tag in FURNITURE_TAGS or tag == "header" and not self.depth["content"]:
             return "furniture"
-        if tag not in ("html", "body") and not FURNITURE_WORDS.isdisjoint(_NAME.findall(named)):
-            return "furniture"
-        return "content" if tag in CONTENT_TAGS else ""
+        named = " ".join(v for k, v in attributes if v and k in ("class", "id", "role")).lower()
+        if tag == "form" or tag not in ("html", "body") and not FURNITURE_WORDS.isdisjoint(_NAME.findall(named)):
+            return "named"
+        return ""
+
+    def _clear(self, wrapper: int) -> None:
+        """Neither ``wrapper`` nor what lies around it is furniture."""
+        while wrapper not in self.cleared:
+            self.cleared.add(wrapper)
+            wrapper = self.wrappers[wrapper][0]
+
+    def _furniture(self, by_tag: bool) -> list[bool]:
+        """For each wrapper whether it is or lies in furniture, of all kinds or by tag only."""
+        found: list[bool] = []
+        for at, (around, tagged) in enumerate(self.wrappers):
+            found.append(at not in self.cleared and (tagged or not by_tag) or at > 0 and found[around])
+        return found
+
+    def judged(self) -> list[tuple[str, int, bool, int]]:
+        """The blocks, each with whether it lies in furniture in place of its wrapper.
+
+        A wrapper that is furniture by name only is cleared if it holds a long
+        block of prose or, on a page without an article, more than half of all prose.
+        """
+        if len(self.cleared) < len(self.wrappers):
+            tagged = self._furniture(by_tag=True)
+            prose = [0] * len(self.wrappers)
+            for text, linked, wrapper, _ in self.blocks:
+                if not tagged[wrapper] and _first_pass(text, linked, False, 0) == GOOD:
+                    prose[wrapper] += len(text)
+                    if len(text) >= LONG:
+                        self._clear(wrapper)
+            for at in range(len(prose) - 1, 0, -1):
+                prose[self.wrappers[at][0]] += prose[at]
+            for at, held in enumerate(prose):
+                if 2 * held > prose[0] and not self.containers:
+                    self._clear(at)
+        furniture = self._furniture(by_tag=False)
+        return [(text, linked, furniture[wrapper], inside) for text, linked, wrapper, inside in self.blocks]
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag in BLOCK_TAGS:
@@ -110,8 +154,13 @@ class _Blocks(HTMLParser):
             self._close()
         meaning = self._meaning(tag, attributes)
         self.open.append((tag, meaning))
-        if meaning:
-            self.containers += meaning == "content" and not self.depth["content"]
+        if meaning in ("furniture", "named"):
+            self.wrappers.append((self.wrapper, meaning == "furniture"))
+            self.wrapper = len(self.wrappers) - 1
+        elif meaning:
+            if meaning == "content":
+                self.containers += not self.depth["content"]
+                self._clear(self.wrapper)
             self.depth[meaning] += 1
 
     def handle_startendtag(self, tag: str, attributes: list) -> None:
@@ -121,7 +170,9 @@ class _Blocks(HTMLParser):
 
     def _close(self) -> None:
         _, meaning = self.open.pop()
-        if meaning:
+        if meaning in ("furniture", "named"):
+            self.wrapper = self.wrappers[self.wrapper][0]
+        elif meaning:
             self.depth[meaning] -= 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -168,10 +219,11 @@ def main_text(html: str | None) -> str:
     page.feed(_CUT_TAG.sub("", html or ""))
     page.close()
     page._end_block()
-    labels = [_first_pass(*block) for block in page.blocks]
-    before, after = _nearest(page.blocks, labels), _nearest(page.blocks[::-1], labels[::-1])[::-1]
+    blocks = page.judged()
+    labels = [_first_pass(*block) for block in blocks]
+    before, after = _nearest(blocks, labels), _nearest(blocks[::-1], labels[::-1])[::-1]
     kept = []
-    for (text, *_), label, (far, left), (way, right) in zip(page.blocks, labels, before, after):
+    for (text, *_), label, (far, left), (way, right) in zip(blocks, labels, before, after):
         if label == OPEN:
             # Of two unlike neighbours the nearer one decides, and at equal distance the text is kept.
             label = left if far < way else right if way < far else GOOD if GOOD in (left, right) else BAD

@@ -26,6 +26,23 @@ def test_unmarked_pages_are_decided_by_blocks_and_their_neighbours():
     assert main_text(page) == f"{PROSE} {PROSE}\nSo it was.\n{PROSE}"
 
 
+def test_names_of_wrappers_do_not_drop_the_text_inside():
+    article = f"<h1>Title</h1><p>{PROSE}</p>"
+    for start, end in (
+        ('<div class="has-sidebar"><article>', "</article></div>"),
+        ('<article class="post comments-open">', "</article>"),
+        ('<form id="page"><div class="search-on"><main>', "</main></div></form>"),
+    ):
+        assert main_text(f"<nav>{LINKS}</nav>{start}{article}{end}<footer>{PROSE}</footer>") == f"Title\n{PROSE}"
+    for names in ("Alpha Beta", "Alpha Beta Gamma Delta " * 6):
+        assert main_text(f'<div class="ad">{PROSE}</div><article>{names}</article>') == names.strip()
+    for wrapper in ('form action="/"', 'div class="has-sidebar"'):
+        tag = wrapper.split()[0]
+        for text in (f"<p>{PROSE} {PROSE}</p><p>{PROSE}</p>", f"<p>{PROSE}</p><p>{PROSE}</p>"):
+            page = f'<{wrapper}>{LINKS}{text}<div class="cookie">{PROSE[:80]}</div></{tag}><footer>{PROSE} {PROSE}</footer>'
+            assert main_text(page) == text[3:-4].replace("</p><p>", "\n")
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "x"), (2, None, "", "x"), (None, "v", f"<p>{PROSE}<p", "x"), (3, "w", "<<>&#x0;</b></p>" * 50, "x"), (3, "w", PROSE * 9000, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
