@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsight.llm.batches import map_rows
+from dnsight.llm.rows import ROW, numbered
 from dnsight.sources.tables import run_dir
 
 #: Bytes of text that a task's first trie may hold before it is written out.
@@ -122,11 +123,14 @@ def exact_duplicates(documents: DataFrame, out_dir: str | None = None) -> DataFr
     as empty. Returns ``doc_id, keep_id, group_size, kept, text_sha256``. The
     largest ``doc_id`` stays; a null id is below every other. Rows that repeat
     an id are told apart, so exactly one row of each group is kept. Only
-    ``doc_id`` and ``text`` are read.
+    ``doc_id`` and ``text`` are read, and row numbers if there are any, which
+    are then returned too.
     """
     spark = documents.sparkSession
     path = f"{out_dir or run_dir(spark, 'exact_duplicates')}/rows"
-    rows = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    given = ROW in documents.columns
+    number = F.col(ROW) if given else F.monotonically_increasing_id()
+    rows = documents.select("doc_id", "text", number.alias("row"))
     map_rows(
         rows,
         _local_owners,
@@ -140,7 +144,12 @@ def exact_duplicates(documents: DataFrame, out_dir: str | None = None) -> DataFr
         "owner long, keep_row long, keep_id long, group_size long",
     )
     return merged.drop("text", "copies", "size").join(owners, "owner").select(
-        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), F.col("sha").alias("text_sha256")
+        "doc_id",
+        "keep_id",
+        "group_size",
+        (F.col("row") == F.col("keep_row")).alias("kept"),
+        F.col("sha").alias("text_sha256"),
+        *([F.col("row").alias(ROW)] if given else []),
     )
 
 
@@ -193,8 +202,6 @@ def _owners(rows: Iterator[tuple]) -> Iterator[tuple]:
 
 def without_exact_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each group of equal texts, all columns unchanged."""
-    rows = exact_duplicates(documents).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
-    kept = rows.where("kept")
-    chosen = lambda ids: documents.join(ids, documents["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
-    # Whole rows are compared only where an id repeats.
-    return chosen(kept.where("rows = 1")).union(chosen(kept.where("rows > 1")).dropDuplicates(documents.columns))
+    rows = numbered(documents)
+    kept = exact_duplicates(rows).where("kept").select(ROW)
+    return rows.join(kept, ROW, "left_semi").select(documents.columns)

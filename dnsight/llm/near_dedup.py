@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsight.llm.batches import map_rows
+from dnsight.llm.rows import ROW, numbered
 from dnsight.operators.graph import connected_components
 from dnsight.sources.tables import run_dir
 
@@ -261,6 +262,14 @@ def _shared_counts(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document of each near-duplicate group, all columns unchanged."""
-    dropped = near_duplicates(documents).where("not kept").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    """``documents`` with one row of each near-duplicate group, all columns unchanged.
+
+    The row with the smallest ``doc_id`` stays. Rows that repeat an id are
+    compared each by itself; rows without one all stay.
+    """
+    rows = numbered(documents)
+    named = rows.where("doc_id is not null")
+    groups = near_duplicates(named.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
+    first = groups.join(named.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(F.struct("doc_id", ROW)).alias("first"))
+    kept = named.join(first.select(f"first.{ROW}"), ROW, "left_semi")
+    return kept.unionByName(rows.where("doc_id is null")).select(documents.columns)

@@ -47,6 +47,7 @@ def test_exact_duplicates_of_odd_rows(spark):
     assert [r.doc_id for r in got if r.kept and r.group_size == 4] == [7]
     left = [tuple(r) for r in without_exact_duplicates(documents).collect()]
     assert (7, "x", "s", "k") in left and (None, "lone", "s", None) in left and left.count((7, "x", "s", "k")) == 1
+    assert len(left) == 2
     assert exact_duplicates(documents.limit(0)).collect() == []
 
 
@@ -106,3 +107,10 @@ def test_near_duplicates_of_odd_rows(spark):
     left = [tuple(r) for r in without_near_duplicates(documents).collect()]
     assert {r[0] for r in left} == {None, 5}
     assert near_duplicates(documents.limit(0)).collect() == []
+
+
+def test_rows_that_repeat_an_id_are_dropped_one_by_one(spark):
+    text = " ".join(map(str, range(50)))
+    rows = [(8, text + " more", "s", None), (8, "a text of its own", "s", None), (5, text, "s", None)]
+    left = without_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(tuple(r)[:2] for r in left) == [(5, text), (8, "a text of its own")]
