@@ -1,9 +1,11 @@
-"""Token counts of a document's sections, from one encoding of the whole text.
+"""Token counts of a document's sections, from the tokens of the whole text.
 
 Encoding sections one by one would count tokens that don't exist in the whole
 text. Here every token's character span is joined to the section spans by
 interval, and a token that crosses a boundary goes to one section by rule, so
-that the counts add up to the document's tokens.
+that the counts add up to the document's tokens. The standard vocabulary never
+joins characters across white space, so each distinct word is encoded once; with
+any other, the whole text is encoded in one call.
 """
 
 from __future__ import annotations
@@ -14,12 +16,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from dnsight.llm.batches import map_rows
-from dnsight.llm.tokens import WordSpans, word_spans, words_of
+from dnsight.llm.tokens import WordSpans, word_spans
 
 
 def token_spans(text: str, words: WordSpans) -> tuple[np.ndarray, np.ndarray]:
     """The first and the next-after-last character of each token of ``text``."""
-    parts = words_of(text)
+    parts = words.parts(text)
     spans = list(map(words.__getitem__, parts))
     lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
     counts = np.fromiter(map(len, spans), np.int64, len(spans)) // 8

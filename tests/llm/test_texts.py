@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from dnsight.llm.html_text import extract_main_text, main_text
 from dnsight.llm.preferences import format_preferences
-from dnsight.llm.token_counts import count_section_tokens
-from dnsight.llm.tokens import vocabulary_path
+from dnsight.llm.token_counts import count_section_tokens, token_spans
+from dnsight.llm.tokens import WordIds, WordSpans, vocabulary_path
 
 PROSE = "It was the first of the long letters that she had from him, and it is still in the box with the others."
 LINKS = "<ul>" + "".join(f'<li><a href="/{w}">{w} and more</a></li>' for w in ("news", "sport", "food")) + "</ul>"
@@ -64,6 +64,15 @@ def test_section_tokens_add_up_to_the_documents(spark):
             assert r["n_tokens"] == len(tokenizer.encode(text[r["start"] : r["end"]], add_special_tokens=False).ids if text else ())
 
 
+def test_a_vocabulary_that_joins_words_encodes_whole_texts(tmp_path):
+    path = str(tmp_path / "joining.json")
+    vocabulary = {"a": 0, " ": 1, "b": 2, "a ": 3, "a b": 4}
+    Tokenizer(models.BPE(vocabulary, [("a", " "), ("a ", "b")])).save(path)
+    assert WordIds(path).count("a bb") == 2
+    starts, ends = token_spans("a bb", WordSpans(path))
+    assert (starts.tolist(), ends.tolist()) == ([0, 3], [3, 4])
+
+
 def test_tokens_across_a_boundary_go_to_the_larger_part(spark):
     text = "alpha beta"
     sections = {
