@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsight.llm import (
+    alignment,
     exact_dedup,
     html_text,
     mixing,
@@ -115,3 +116,8 @@ def mixture(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens and how often the mixture takes it."""
     return mixture(table(spark, data_dir, "documents"))
+
+
+def aligned_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in two vocabularies, matched where both end at the same byte."""
+    return alignment.align_vocabularies(table(spark, data_dir, "documents"))
