@@ -47,75 +47,87 @@ _CUT = re.compile(r"(?<=\S) (?=\S)")
 STRIDE = 4096
 #: Pairs of a group that are written out; the tokens of larger groups are counted first.
 WRITTEN_PAIRS = 1 << 16
-#: Words whose pieces are kept before the cache starts anew.
-KEPT_WORDS = 300_000
+#: Characters of words whose tokens are kept before the cache starts anew, about 100 MB.
+KEPT_CHARS = 3 << 20
 
 
 class Unaligned(ValueError):
     """The pieces of a text don't spell its bytes."""
 
 
-class ByteTokens:
-    """Token ids of a byte-level vocabulary, and the bytes of each."""
+class Vocabularies:
+    """A byte-level vocabulary and one of pieces, which puts a space before each text.
 
-    def __init__(self, path: str):
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in printable]
-        letters = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        entries = json.loads(Path(path).read_text("utf-8"))
-        special = {token["id"] for token in entries["added_tokens"]}
-        ranks = {
-            bytes(letters[c] for c in token): at for token, at in entries["model"]["vocab"].items() if at not in special
-        }
-        self.encoding = tiktoken.Encoding("bytes", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-        for token, at in ranks.items():
-            self.sizes[at] = len(token)
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(text), np.int64)
-
-
-class PieceTokens(dict):
-    """Token ids of a piece vocabulary, which puts a space before each text, and the bytes of each.
-
-    No piece holds a space after other characters. A text with single spaces
-    therefore has the pieces of its words in turn, and each word is encoded once.
+    Both start a new token at a single space between two words, so the tokens of a
+    text are those of its words in turn. Only words that weren't met before are
+    encoded, all those of a text at once.
     """
 
-    def __init__(self, path: str):
-        super().__init__()
-        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+    def __init__(self, folder: str):
+        self.encoding, self.sizes_a = _byte_vocabulary(os.path.join(folder, BYTE_VOCABULARY))
+        self.model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECE_VOCABULARY))
         pieces = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
         self.by_word = not any("▁" in piece.lstrip("▁") for piece in pieces)
         self.spelled = [
             bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(pieces)
         ]
-        self.sizes = np.array([len(x) for x in self.spelled], np.int64)
-
-    def __missing__(self, word: str) -> bytes:
-        found = self.model.encode(word, num_threads=1)
-        if b"".join([self.spelled[i] for i in found]) != b" " + word.encode():
-            raise Unaligned(word[:40])
-        ids = np.array(found, np.uint16 if len(self.spelled) <= 1 << 16 else np.uint32).tobytes()
-        if len(word) <= 40:
-            if len(self) >= KEPT_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def ids(self, text: str) -> np.ndarray:
-        single = self.by_word and "  " not in text and text[0] != " " != text[-1]
-        ids = b"".join(map(self.__getitem__, text.split(" "))) if single else self[text]
-        return np.frombuffer(ids, np.uint16 if len(self.spelled) <= 1 << 16 else np.uint32).astype(np.int64)
+        self.sizes_b = np.array([len(x) for x in self.spelled], np.int64)
+        self.clear()
+
+    def clear(self) -> None:
+        self.kept_a: dict[str, bytes] = {}
+        self.kept_b: dict[str, bytes] = {}
+        self.kept_chars = 0
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a space and ``text`` in each vocabulary."""
+        if self.kept_chars > KEPT_CHARS:
+            self.clear()
+        words = text.split(" ")
+        new = [word for word in set(words) if word not in self.kept_a]
+        if not self.by_word or any(not w or w[0].isspace() or w[-1].isspace() for w in new):
+            return self._encode(text)
+        if new:
+            self._keep(new)
+        a, b = (b"".join(map(kept.__getitem__, words)) for kept in (self.kept_a, self.kept_b))
+        return np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
+
+    def _encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        b = self.model.encode(text, num_threads=1)
+        if b"".join([self.spelled[i] for i in b]) != b" " + text.encode():
+            raise Unaligned(text[:40])
+        return np.array(self.encoding.encode_ordinary(" " + text), np.uint32), np.array(b, np.uint32)
+
+    def _keep(self, words: list[str]) -> None:
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        text = " ".join(words)
+        for ids, sizes, kept in zip(self._encode(text), (self.sizes_a, self.sizes_b), (self.kept_a, self.kept_b)):
+            cuts = (4 * np.searchsorted(np.cumsum(sizes[ids]), ends) + 4).tolist()
+            of_words = ids.tobytes()
+            kept.update(zip(words, [of_words[at:end] for at, end in zip([0, *cuts], cuts)]))
+        self.kept_chars += len(text)
+
+
+def _byte_vocabulary(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The encoder of a byte-level vocabulary file, and each id's number of bytes."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    letters = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    entries = json.loads(Path(path).read_text("utf-8"))
+    special = {token["id"] for token in entries["added_tokens"]}
+    ranks = {
+        bytes(letters[c] for c in token): at for token, at in entries["model"]["vocab"].items() if at not in special
+    }
+    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+    sizes[[*ranks.values()]] = [len(token) for token in ranks]
+    return tiktoken.Encoding("bytes", pat_str=BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
 @lru_cache(maxsize=1)
-def vocabularies(folder: str | None) -> tuple[ByteTokens, PieceTokens]:
+def vocabularies(folder: str | None = None) -> Vocabularies:
     """Both vocabularies, from ``folder`` or from the one that TOKENIZER_DIR names on this machine."""
-    folder = folder or os.environ["TOKENIZER_DIR"]
-    return ByteTokens(os.path.join(folder, BYTE_VOCABULARY)), PieceTokens(os.path.join(folder, PIECE_VOCABULARY))
+    return Vocabularies(folder or os.environ["TOKENIZER_DIR"])
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,13 +176,13 @@ def links(groups: Groups) -> tuple[np.ndarray, np.ndarray]:
     first = np.repeat(groups.last_b - groups.size_b + 1, groups.size_a)
     skipped = np.cumsum(partners) - partners
     other = np.repeat(first - skipped, partners) + np.arange(int(partners.sum()))
-    pairs, times = np.unique(np.repeat(groups.a << 32, partners) | groups.b[other], return_counts=True)
+    pairs, times = np.unique(np.repeat(groups.a.astype(np.int64) << 32, partners) | groups.b[other], return_counts=True)
     for k in np.flatnonzero(many):
         of_a, of_b = (
             np.unique(ids[last[k] - size[k] + 1 : last[k] + 1], return_counts=True)
             for ids, last, size in ((groups.a, groups.last_a, groups.size_a), (groups.b, groups.last_b, groups.size_b))
         )
-        pairs = np.concatenate([pairs, (of_a[0][:, None] << 32 | of_b[0]).ravel()])
+        pairs = np.concatenate([pairs, (of_a[0].astype(np.int64)[:, None] << 32 | of_b[0]).ravel()])
         times = np.concatenate([times, (of_a[1][:, None] * of_b[1]).ravel()])
     return _summed(pairs, times) if many.any() else (pairs, times)
 
@@ -220,12 +232,12 @@ def align(text: str | None, folder: str | None = None) -> tuple[int, int, int, i
 
     A text that is null or empty, or whose bytes the pieces don't spell, has no tokens.
     """
-    of_bytes, of_pieces = vocabularies(folder)
-    writer = _writer(len(of_bytes.sizes), len(of_pieces.sizes))
+    both = vocabularies(folder)
+    writer = _writer(len(both.sizes_a), len(both.sizes_b))
     digest, n_a, n_b, n_groups, found, held = hashlib.sha256(), 0, 0, 0, [], b""
     try:
         for part in parts(text) if text else ():
-            groups = cut_groups(of_bytes.ids(" " + part), of_pieces.ids(part), of_bytes.sizes, of_pieces.sizes)
+            groups = cut_groups(*both.encode(part), both.sizes_a, both.sizes_b)
             n_a, n_b, n_groups = n_a + len(groups.a), n_b + len(groups.b), n_groups + len(groups.last_a)
             found.append(links(groups))
             digest.update(held)
@@ -279,7 +291,7 @@ def align_vocabularies(documents: DataFrame, folder: str | None = None, out_dir:
                 number, size, texts, links_of = number + 1, 0, [], []
         if texts:
             yield _block(number, texts, links_of)
-        vocabularies(folder)[1].clear()
+        vocabularies(folder).clear()
 
     map_rows(documents.select("doc_id", "text"), blocks, _BLOCK).write.parquet(f"{out_dir}/blocks")
     written = spark.read.parquet(f"{out_dir}/blocks")

@@ -31,7 +31,7 @@ def expected(rows):
     of_bytes = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     of_bytes.encode_special_tokens = True
     pieces = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
-    spelled = alignment.vocabularies(None)[1].spelled
+    spelled = alignment.vocabularies().spelled
     documents, count = [], Counter()
     for doc_id, text, *_ in rows:
         b = pieces.encode(text or "")
@@ -40,7 +40,7 @@ def expected(rows):
             continue
         encoded = of_bytes.encode(" " + text, add_special_tokens=False)
         a = encoded.ids
-        ends_a = np.cumsum(alignment.vocabularies(None)[0].sizes[a]).tolist()
+        ends_a = np.cumsum(alignment.vocabularies().sizes_a[a]).tolist()
         ends_b = np.cumsum([len(spelled[i]) for i in b]).tolist()
         groups, i, j = [], 0, 0
         for end in sorted(set(ends_a) & set(ends_b)):
