@@ -15,6 +15,7 @@ from dnsight.llm import (
     near_dedup,
     packing,
     quality,
+    simhash,
     token_counts,
     url_rules,
     vector_search,
@@ -121,3 +122,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in two vocabularies, matched where both end at the same byte."""
     return alignment.align_vocabularies(table(spark, data_dir, "documents"))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and the group of documents with similar ones."""
+    return simhash.similar_fingerprints(table(spark, data_dir, "documents"))
