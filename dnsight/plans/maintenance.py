@@ -7,13 +7,14 @@ folder under the shared checkpoint location, never the folder it reads.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dnsight.operators import activity, registry, series
 from dnsight.plans import common
 from dnsight.sources import writers
 from dnsight.sources.tables import run_dir, table_path
 from dnsight.streaming import jobs
-from dnsight.streaming.logstore import create_store, ingest_logs
+from dnsight.streaming.logstore import append_log_batch, compact_store, create_store, ingest_logs, read_store, store_files
 
 
 def ingest_dns_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,6 +35,32 @@ def write_partitioned_logs(
     return writers.read_partitioned_logs(spark, path)
 
 
+def client_history(
+    spark: SparkSession, data_dir: str, client: str = "10.0.0.20", out_dir: str | None = None
+) -> DataFrame:
+    """Everything one address ever asked, from the partitioned log, without reading all of it."""
+    return writers.client_history(write_partitioned_logs(spark, data_dir, out_dir), client)
+
+
+def compact_log_store(
+    spark: SparkSession, data_dir: str, loads: int = 4, target_bytes: int = 128 << 20, out_dir: str | None = None
+) -> DataFrame:
+    """Load the exports in several batches, then merge the files that this leaves for each date.
+
+    Returns each date's rows, and the files that a reader opens for it before and after.
+    """
+    store = f"{out_dir or run_dir(spark, 'compact_log_store')}/logs"
+    logs = common.logs(spark, data_dir)
+    create_store(spark, store)
+    for load in range(loads):
+        append_log_batch(spark, store, logs.where(F.pmod(F.xxhash64("id"), F.lit(loads)) == load))
+    before = store_files(spark, store).withColumnRenamed("files", "files_before")
+    compact_store(spark, store, target_bytes)
+    after = store_files(spark, store).withColumnRenamed("files", "files_after")
+    rows = read_store(spark, store).groupBy("log_date").agg(F.count(F.lit(1)).alias("num_rows"))
+    return rows.join(before, "log_date").join(after, "log_date")
+
+
 def upsert_network_devices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Series kept current as log batches are stored: hourly counts, outage hours, sessions.
 
-Every batch writes its own *increment* folder (``batch_id=<n>``) with
-dynamic partition overwrite, so a batch that runs again replaces its own
-increment and nothing else. Readers fold the increments:
+Every batch adds an *increment* to each series. Increments are committed whole, and
+merged as they become many, so that a reader opens few of them after any number of
+batches (``dnsight.sources.committed``). Readers fold what is left:
 
 * hourly counts and outage hours are sums over increments, with outage
   clients kept per (hour, client) so distinct clients stay exact;
@@ -16,7 +16,8 @@ increment and nothing else. Readers fold the increments:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,43 +26,30 @@ from pyspark.sql import types as T
 from dnsight.functions import timeutil as tu
 from dnsight.operators import sessions, series
 from dnsight.operators.enrich import enriched_queries
+from dnsight.sources import committed
 from dnsight.streaming.logstore import BATCH, DATE, read_store
 
 SESSION_KEYS = ("device", "domain")
 
 
-def write_increment(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's increment, replacing any earlier attempt of the same batch."""
-    df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(BATCH).parquet(path)
+@dataclass
+class Series:
+    """A stored series: where it lies, its columns, and how its increments become one."""
 
+    path: str
+    schema: T.StructType
+    fold: Callable[[DataFrame], DataFrame]
 
-def increment_schema(template: DataFrame) -> T.StructType:
-    """Columns of an increment folder: the increment's own plus ``batch_id``."""
-    return T.StructType([*template.schema.fields, T.StructField(BATCH, T.LongType())])
+    def add(self, increment: DataFrame, batch_id: int) -> None:
+        committed.add_increment(increment, self.path, batch_id, self.schema, self.fold)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.fold(committed.read_parts(spark, self.path, self.schema))
 
-def create_increments(template: DataFrame, path: str) -> T.StructType:
-    """Create an empty increment folder shaped like ``template``; returns its schema.
 
-    Readers pass the schema, so they work before the first batch arrives.
-    """
-    template.limit(0).withColumn(BATCH, F.lit(None).cast("long")).write.mode("ignore").partitionBy(
-        BATCH
-    ).parquet(path)
-    return increment_schema(template)
-
-
-def read_increments(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
-def latest_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows of the last batch, for tables that every batch writes anew."""
-    stored = read_increments(spark, path, schema)
-    last = stored.agg(F.max(BATCH)).first()[0]
-    return stored.where(F.col(BATCH).eqNullSafe(F.lit(last))).drop(BATCH)
+def summed(keys: Sequence[str], *counts: str) -> Callable[[DataFrame], DataFrame]:
+    """Increments whose ``counts`` add up for equal ``keys``."""
+    return lambda df: df.groupBy(*keys).agg(*(F.sum(c).cast("long").alias(c) for c in counts))
 
 
 # ---- hourly series -------------------------------------------------------
@@ -72,12 +60,6 @@ def hourly_increment(new_rows: DataFrame, status: DataFrame, devices: DataFrame,
     return series.hourly_counts(v)
 
 
-def hourly_series(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The hourly series folded from its increments."""
-    df = read_increments(spark, path, schema)
-    return df.groupBy("device", "day_hour").agg(F.sum("num_queries").cast("long").alias("num_queries"))
-
-
 # ---- outage hours --------------------------------------------------------
 
 
@@ -95,26 +77,11 @@ def outage_increments(
     return totals, outage
 
 
-def outage_hours(
-    spark: SparkSession,
-    totals_path: str,
-    totals_schema: T.StructType,
-    outage_path: str,
-    outage_schema: T.StructType,
-) -> DataFrame:
-    """Outage hours folded from increments: counts sum, clients are counted once."""
-    totals = (
-        read_increments(spark, totals_path, totals_schema)
-        .groupBy("day_hour")
-        .agg(F.sum("total_queries").cast("long").alias("total_queries"))
-    )
-    outage = (
-        read_increments(spark, outage_path, outage_schema)
-        .groupBy("day_hour")
-        .agg(
-            F.sum("outage_queries").cast("long").alias("outage_queries"),
-            F.count_distinct("client").alias("clients"),
-        )
+def outage_hours(totals: DataFrame, by_client: DataFrame) -> DataFrame:
+    """Outage hours from both folded series: counts sum, clients are counted once."""
+    outage = by_client.groupBy("day_hour").agg(
+        F.sum("outage_queries").cast("long").alias("outage_queries"),
+        F.count_distinct("client").alias("clients"),
     )
     j = outage.join(totals, "day_hour")
     return j.select(
@@ -165,15 +132,15 @@ def session_segment_increment(
     t = touched.select(*[F.col(c).alias(f"_k_{c}") for c in (*keys, "_b")])
     cond = [rows[c].eqNullSafe(t[f"_k_{c}"]) for c in (*keys, "_b")]
     cells = rows.join(t, cond, "left_semi")
-    return sessions.bucket_segments(cells, keys, gap_seconds)
+    return sessions.bucket_segments(cells, keys, gap_seconds).withColumn(BATCH, F.lit(batch_id).cast("long"))
 
 
-def retry_sessions(
-    spark: SparkSession, path: str, schema: T.StructType, gap_seconds: int = 300
-) -> DataFrame:
+def latest_cells(segments: DataFrame) -> DataFrame:
+    """The segments of each cell's last batch."""
+    latest = F.max(BATCH).over(Window.partitionBy(*SESSION_KEYS, "_b"))
+    return segments.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest")).drop("_latest")
+
+
+def retry_sessions(segments: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """Sessions stitched from the latest segments of every cell."""
-    keys = list(SESSION_KEYS)
-    seg = read_increments(spark, path, schema)
-    latest = F.max(BATCH).over(Window.partitionBy(*keys, "_b"))
-    current = seg.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest"))
-    return sessions.sessions_from_segments(current.drop("_latest", BATCH), keys, gap_seconds)
+    return sessions.sessions_from_segments(segments.drop(BATCH), list(SESSION_KEYS), gap_seconds)

@@ -9,6 +9,7 @@ executor (the shared checkpoint folder, for instance).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from dnsight.operators import registry
 from dnsight.operators.series import spike_alerts
+from dnsight.sources import committed
 from dnsight.sources.schemas import DEVICE_OBSERVATIONS, NETWORK_DEVICES
 from dnsight.streaming import derived
 from dnsight.streaming.logstore import (
@@ -36,30 +38,23 @@ class LogTables:
 
     spark: SparkSession
     out_dir: str
-    schemas: dict
+    series: dict[str, derived.Series]
+    alerts: T.StructType | None
 
     def logs(self) -> DataFrame:
         return read_store(self.spark, f"{self.out_dir}/logs")
 
     def hourly_counts(self) -> DataFrame:
-        return derived.hourly_series(self.spark, f"{self.out_dir}/hourly", self.schemas["hourly"])
+        return self.series["hourly"].read(self.spark)
 
     def spike_alerts(self) -> DataFrame:
-        return derived.latest_version(self.spark, f"{self.out_dir}/alerts", self.schemas["alerts"])
+        return committed.read_parts(self.spark, f"{self.out_dir}/alerts", self.alerts)
 
     def outage_hours(self) -> DataFrame:
-        return derived.outage_hours(
-            self.spark,
-            f"{self.out_dir}/hour_totals",
-            self.schemas["hour_totals"],
-            f"{self.out_dir}/outage_clients",
-            self.schemas["outage_clients"],
-        )
+        return derived.outage_hours(*(self.series[name].read(self.spark) for name in ("hour_totals", "outage_clients")))
 
     def retry_sessions(self, gap_seconds: int = 300) -> DataFrame:
-        return derived.retry_sessions(
-            self.spark, f"{self.out_dir}/segments", self.schemas["segments"], gap_seconds
-        )
+        return derived.retry_sessions(self.series["segments"].read(self.spark), gap_seconds)
 
 
 def stream_log_tables(
@@ -88,43 +83,43 @@ def stream_log_tables(
     store = f"{out_dir}/logs"
     create_store(spark, store)
     empty = read_store(spark, store).where(F.lit(False))
-    schemas: dict[str, T.StructType] = {}
+    tables: dict[str, derived.Series] = {}
+    alerts = None
+
+    def keep(name: str, template: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
+        tables[name] = derived.Series(f"{out_dir}/{name}", template.schema, fold)
+
     if "hourly" in series:
-        schemas["hourly"] = derived.create_increments(
-            derived.hourly_increment(empty, status, devices), f"{out_dir}/hourly"
-        )
+        hours = derived.hourly_increment(empty, status, devices)
+        keep("hourly", hours, derived.summed(("device", "day_hour"), "num_queries"))
     if "alerts" in series:
-        none = derived.hourly_series(spark, f"{out_dir}/hourly", schemas["hourly"])
-        schemas["alerts"] = derived.create_increments(spike_alerts(none), f"{out_dir}/alerts")
+        alerts = spike_alerts(hours).schema
     if "outage" in series:
         totals, outage = derived.outage_increments(empty)
-        schemas["hour_totals"] = derived.create_increments(totals, f"{out_dir}/hour_totals")
-        schemas["outage_clients"] = derived.create_increments(outage, f"{out_dir}/outage_clients")
+        keep("hour_totals", totals, derived.summed(("day_hour",), "total_queries"))
+        keep("outage_clients", outage, derived.summed(("day_hour", "client"), "outage_queries"))
     if "sessions" in series:
         template = derived.session_segment_increment(
             spark, store, empty, [], 0, status, devices, gap_seconds
         )
-        schemas["segments"] = derived.create_increments(template, f"{out_dir}/segments")
+        keep("segments", template, derived.latest_cells)
 
     def after_batch(new_rows: DataFrame, batch_id: int, dates: list) -> None:
         if "hourly" in series:
-            derived.write_increment(
-                derived.hourly_increment(new_rows, status, devices), f"{out_dir}/hourly", batch_id
-            )
+            tables["hourly"].add(derived.hourly_increment(new_rows, status, devices), batch_id)
         if "alerts" in series:
             # A late row can add, change or undo alerts of all later hours, so each
             # batch writes them anew from the series, which has a row per device-hour.
-            hourly = derived.hourly_series(spark, f"{out_dir}/hourly", schemas["hourly"])
-            derived.write_increment(spike_alerts(hourly), f"{out_dir}/alerts", batch_id)
+            committed.replace_rows(spike_alerts(tables["hourly"].read(spark)), f"{out_dir}/alerts", batch_id)
         if "outage" in series:
             totals, outage = derived.outage_increments(new_rows)
-            derived.write_increment(totals, f"{out_dir}/hour_totals", batch_id)
-            derived.write_increment(outage, f"{out_dir}/outage_clients", batch_id)
+            tables["hour_totals"].add(totals, batch_id)
+            tables["outage_clients"].add(outage, batch_id)
         if "sessions" in series:
             seg = derived.session_segment_increment(
                 spark, store, new_rows, dates, batch_id, status, devices, gap_seconds
             )
-            derived.write_increment(seg, f"{out_dir}/segments", batch_id)
+            tables["segments"].add(seg, batch_id)
 
     ingest_logs(
         spark,
@@ -135,7 +130,7 @@ def stream_log_tables(
         max_files_per_trigger=max_files_per_trigger,
         after_batch=after_batch if series else None,
     )
-    return LogTables(spark, out_dir, schemas)
+    return LogTables(spark, out_dir, tables, alerts)
 
 
 def stream_device_upsert(
@@ -151,42 +146,23 @@ def stream_device_upsert(
     Each batch folds its sightings into the running observation summary
     (one row per (hwaddr, ip) pair; every field merges associatively, so
     late or repeated sightings change nothing) and writes a new register
-    snapshot: the starting register merged with the summary. Both are
-    versioned by batch, so a batch that runs again rewrites only its own
-    version. Returns the latest snapshot.
+    snapshot: the starting register merged with the summary. Both replace
+    their predecessors in one step, and a batch that runs again finds the
+    step that it had reached. Returns the latest snapshot.
     """
-    summaries = f"{out_dir}/summaries"
-    snapshots = f"{out_dir}/snapshots"
-    summary_template = registry.observation_summary(spark.createDataFrame([], DEVICE_OBSERVATIONS))
-    summary_schema = derived.create_increments(summary_template, summaries)
-    snapshot_schema = derived.create_increments(
-        spark.createDataFrame([], NETWORK_DEVICES), snapshots
-    )
+    summaries, snapshots = f"{out_dir}/summaries", f"{out_dir}/snapshots"
+    schema = registry.observation_summary(spark.createDataFrame([], DEVICE_OBSERVATIONS)).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = int(batch_id) + 1
-        batch_summary = registry.observation_summary(batch)
-        stored = derived.read_increments(spark, summaries, summary_schema)
-        prev = stored.where(F.col(derived.BATCH) < version).agg(F.max(derived.BATCH)).first()[0]
-        total = batch_summary
-        if prev is not None:
-            before = stored.where(F.col(derived.BATCH) == prev).drop(derived.BATCH)
-            total = registry.merge_summaries(before, batch_summary)
-        derived.write_increment(total, summaries, version)
-        merged = derived.read_increments(spark, summaries, summary_schema).where(
-            F.col(derived.BATCH) == version
-        )
-        snapshot = registry.upsert_devices(devices, merged.drop(derived.BATCH))
-        derived.write_increment(snapshot.select(*NETWORK_DEVICES.fieldNames()), snapshots, version)
+        before = committed.read_parts(spark, summaries, schema)
+        total = registry.merge_summaries(before, registry.observation_summary(batch))
+        committed.replace_rows(total, summaries, version)
+        snapshot = registry.upsert_devices(devices, committed.read_parts(spark, summaries, schema))
+        committed.replace_rows(snapshot.select(*NETWORK_DEVICES.fieldNames()), snapshots, version)
 
     sightings = file_stream(spark, DEVICE_OBSERVATIONS, source, fmt, max_files_per_trigger)
     run_until_caught_up(sightings, handle, f"{out_dir}/_progress")
-    return latest_snapshot(spark, snapshots, snapshot_schema, devices)
-
-
-def latest_snapshot(
-    spark: SparkSession, snapshots: str, schema: T.StructType, devices: DataFrame
-) -> DataFrame:
-    """The newest register snapshot, or the starting register when no batch ran."""
-    stored = derived.latest_version(spark, snapshots, schema)
-    return devices if stored.isEmpty() else stored
+    if not committed.exists(spark, snapshots):
+        return devices
+    return committed.read_parts(spark, snapshots, NETWORK_DEVICES)

@@ -5,11 +5,10 @@ query). Copies of one id always share a timestamp, so they always share
 a date: checking a batch for ids already stored only has to read the
 partitions of the dates in the batch, never the whole table.
 
-Each batch of a stream is tagged with a ``batch_id`` column. A batch that
-is run again after a failure first looks for rows carrying its own tag; if
-the earlier attempt committed, nothing is written twice, and if it did not,
-the batch is compared with the same stored rows as before. Exports appended
-by hand carry no tag: the comparison by id alone keeps them from repeating.
+A batch becomes visible in one step, once all its files are written
+(``dnsight.sources.committed``). One that was cut off is run again and finds
+either none of its rows stored or all of them. Each row carries the ``batch_id``
+of the stream batch that stored it; exports appended by hand carry none.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dnsight.functions import timeutil as tu
+from dnsight.sources import committed
 from dnsight.sources.schemas import DNS_LOGS, LOG_COLUMNS
 
 BATCH = "batch_id"
@@ -38,21 +38,43 @@ def with_log_date(logs: DataFrame) -> DataFrame:
     return logs.withColumn(DATE, tu.utc_date("timestamp"))
 
 
+def _append(rows: DataFrame, store: str, batch_id: int | None) -> None:
+    """Write ``rows`` and make them visible together."""
+    spark = rows.sparkSession
+    tagged = clustered_for_write(rows).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    part = committed.write_part(tagged.select(*STORE_SCHEMA.fieldNames()), store, by=DATE)
+    if part.subfolders:
+        committed.commit(spark, store, [*committed.parts(spark, store), part])
+
+
 def create_store(spark: SparkSession, store: str, initial: DataFrame | None = None) -> None:
     """Create the log table at ``store`` if absent, optionally seeded with ``initial`` rows."""
-    if initial is None:
-        initial = spark.createDataFrame([], DNS_LOGS)
-    rows = clustered_for_write(with_log_date(initial.select(*LOG_COLUMNS)))
-    rows = rows.withColumn(BATCH, F.lit(0).cast("long")).select(*STORE_SCHEMA.fieldNames())
-    rows.write.mode("ignore").partitionBy(DATE).parquet(store)
+    if committed.exists(spark, store):
+        return
+    if initial is not None:
+        _append(with_log_date(initial.select(*LOG_COLUMNS)), store, 0)
+    if not committed.exists(spark, store):
+        committed.commit(spark, store, [])
 
 
 def read_store(spark: SparkSession, store: str, with_batch: bool = False) -> DataFrame:
     """The stored log rows (13 log columns and ``log_date``)."""
-    df = spark.read.schema(STORE_SCHEMA).parquet(store)
+    df = committed.read_parts(spark, store, STORE_SCHEMA)
     return df if with_batch else df.select(*STORE_COLUMNS)
 
 
+def compact_store(spark: SparkSession, store: str, target_bytes: int = 128 << 20) -> None:
+    """Merge the files of each date into as few as ``target_bytes`` allows, in client order."""
+    committed.compact(spark, store, STORE_SCHEMA, DATE, ("client", "id"), target_bytes)
+
+
+def store_files(spark: SparkSession, store: str) -> DataFrame:
+    """``log_date, files``: the data files that a reader opens for each date."""
+    files = committed.data_files(spark, store)
+    rows = [(name.split("=", 1)[1], len(sizes)) for name, sizes in files.items()]
+    return spark.createDataFrame(rows, "log_date string, files long").withColumn(DATE, F.col(DATE).cast("date"))
+
+
 def batch_dates(rows: DataFrame) -> list:
     """Distinct ``log_date`` values of a batch.
 
@@ -88,17 +110,13 @@ def append_new_ids(batch: DataFrame, store: str, batch_id: int | None = None) ->
     if not dates:
         return []
     stored = read_store(spark, store, with_batch=True).where(F.col(DATE).isin(dates))
-    if batch_id is not None and stored.where(F.col(BATCH) == F.lit(batch_id)).limit(1).count():
-        return dates
     earlier = stored.select(DATE, "id")
     # Copies of an id share a date, so (date, id) identifies a stored id and
     # the anti-join reads only the partitions of the batch's dates. When
     # those dates hold nothing yet (a first load of new days) it is skipped.
     if earlier.limit(1).count():
         rows = rows.join(earlier, [DATE, "id"], "left_anti")
-    clustered_for_write(rows).withColumn(BATCH, F.lit(batch_id).cast("long")).select(
-        *STORE_SCHEMA.fieldNames()
-    ).write.mode("append").partitionBy(DATE).parquet(store)
+    _append(rows, store, batch_id)
     return dates
 
 
