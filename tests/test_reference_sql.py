@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from dnsight.plans import activity, anomalies, domains, statistics
+from dnsight.plans import activity, anomalies, domains, identity, statistics
 
 CASES = {
     "enriched_queries": (activity.enriched_queries, activity.ENRICHED_QUERIES_SQL, False),
@@ -43,6 +43,9 @@ CASES = {
     "top_domains": (domains.top_domains, domains.TOP_DOMAINS_SQL, True),
     "reply_latency_hours": (activity.reply_latency_hours, activity.REPLY_LATENCY_HOURS_SQL, False),
     "device_domain_churn": (domains.device_domain_churn, domains.DEVICE_DOMAIN_CHURN_SQL, False),
+    "identify_clients": (identity.identify_clients, identity.IDENTIFY_CLIENTS_SQL, False),
+    "attributed_queries": (identity.attributed_queries, identity.ATTRIBUTED_QUERIES_SQL, False),
+    "dead_services": (identity.dead_services, identity.DEAD_SERVICES_SQL, False),
 }
 
 
