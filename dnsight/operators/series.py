@@ -286,15 +286,14 @@ def anomaly_incidents(v: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
     usual = (
         asked.join(flagged, hours, "left_anti")
-        .groupBy("device", F.coalesce("clean_domain", F.lit("")).alias("_name"))
+        .groupBy(F.col("device").alias("_device"), F.col("clean_domain").alias("_name"))
         .agg(F.sum("n").alias("usual"))
     )
     during = (
         asked.join(flagged.select(*hours, "run"), hours)
         .groupBy("device", "run", "clean_domain")
         .agg(F.sum("n").alias("domain_queries"))
-        .withColumn("_name", F.coalesce("clean_domain", F.lit("")))
-        .join(usual, ["device", "_name"], "left")
+        .join(usual, (F.col("device") == F.col("_device")) & F.col("clean_domain").eqNullSafe(F.col("_name")), "left")
         .join(quiet, "device", "left")
         .join(incidents.select("device", "run", "hours"), ["device", "run"])
     )

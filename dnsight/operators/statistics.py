@@ -18,13 +18,14 @@ from dnsight.operators.enrich import exclude_devices
 from dnsight.operators.series import daily_counts
 
 
-def _named_daily(v: DataFrame) -> DataFrame:
+def named_daily(v: DataFrame) -> DataFrame:
+    """Queries per named device and local date."""
     return daily_counts(v).where(F.col("device").isNotNull())
 
 
 def daily_median_max(v: DataFrame, exclude: Sequence[str] = ("Smart Plug",)) -> DataFrame:
     """Median and largest daily count per named device, median first."""
-    d = exclude_devices(_named_daily(v), exclude)
+    d = exclude_devices(named_daily(v), exclude)
     return (
         d.groupBy("device")
         .agg(
@@ -41,7 +42,7 @@ def device_stats(v: DataFrame) -> DataFrame:
     ``std_dev`` is the sample deviation rounded half away from zero to two
     places; ``cv`` divides that rounded value by the median.
     """
-    d = _named_daily(v)
+    d = named_daily(v)
     g = d.groupBy("device").agg(
         F.median("num_queries").cast("double").alias("median_daily_queries"),
         F.sum("num_queries").alias("total_queries"),
@@ -94,7 +95,7 @@ def uniformity_test(h: DataFrame, devices: Sequence[str] = ("3D-Printer",)) -> D
 
 def baseline_shift(v_all_time: DataFrame, split_date: str = "2026-04-23") -> DataFrame:
     """Median daily count before and on/after ``split_date`` per named device."""
-    d = _named_daily(v_all_time)
+    d = named_daily(v_all_time)
     split = tu.date_literal(split_date)
     g = d.groupBy("device").agg(
         F.median(F.when(F.col("date") < split, F.col("num_queries"))).cast("double").alias(
@@ -130,7 +131,7 @@ def day_group_uplift(
 
 def sporadic_devices(v: DataFrame, max_days: int = 2) -> DataFrame:
     """Named devices active on at most ``max_days`` dates, with their longest absence."""
-    days = _named_daily(v).select("device", "date")
+    days = named_daily(v).select("device", "date")
     counted = days.withColumn("days_online", F.count(F.lit(1)).over(Window.partitionBy("device")))
     few = counted.where(F.col("days_online") <= F.lit(max_days))
     w = Window.partitionBy("device").orderBy("date")
@@ -148,7 +149,7 @@ def approx_daily_quantiles(v: DataFrame, accuracy: int = 10000) -> DataFrame:
 
     The rank error is at most ``days / accuracy``.
     """
-    d = _named_daily(v)
+    d = named_daily(v)
     g = d.groupBy("device").agg(
         F.count(F.lit(1)).alias("days"),
         F.percentile_approx("num_queries", [0.5, 0.95], accuracy).alias("_q"),
@@ -176,7 +177,7 @@ def volume_shift_dates(v_all_time: DataFrame, min_days: int = 7) -> DataFrame:
     spread of the counts' logarithms around the mean of their own side; of
     equally good ones the earliest is taken.
     """
-    days = _named_daily(v_all_time).withColumn("_ln", F.ln("num_queries"))
+    days = named_daily(v_all_time).withColumn("_ln", F.ln("num_queries"))
     by_date = Window.partitionBy("device").orderBy("date")
     sides = {
         "before": by_date.rowsBetween(Window.unboundedPreceding, -1),

@@ -22,12 +22,12 @@ STATUS_SEED = (
     (9, "blocked (cname gravity)", "blocked", "The name is an alias of one on a subscribed block list"),
     (10, "blocked (cname regex)", "blocked", "The name is an alias of one that a pattern matches"),
     (11, "blocked (cname blacklist)", "blocked", "The name is an alias of one that the operator listed"),
-    (12, "retried", "permitted", "The question was sent upstream again"),
+    (12, "retried", "permitted", "The client asked the same question again"),
     (13, "retried (ignored)", "permitted", "A repeated question while its answer was being validated"),
     (14, "already forwarded", "permitted", "The same question was already on its way upstream"),
-    (15, "blocked (database busy)", "error", "The lists could not be read in time, so nothing was let through"),
+    (15, "blocked (database busy)", "error", "The query log could not be written, so the query was not let through"),
     (16, "blocked (special domain)", "blocked", "The name is reserved for a special use"),
-    (17, "replied from stale cache", "permitted", "An expired answer was given while a new one was fetched"),
+    (17, "replied from stale cache", "permitted", "Upstream did not answer, so an expired answer was given"),
 )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from dnsight.plans import activity, anomalies, domains, identity, statistics
+from dnsight.plans import activity, anomalies, domains, identity, investigation, statistics
 
 CASES = {
     "enriched_queries": (activity.enriched_queries, activity.ENRICHED_QUERIES_SQL, False),
@@ -46,6 +46,7 @@ CASES = {
     "identify_clients": (identity.identify_clients, identity.IDENTIFY_CLIENTS_SQL, False),
     "attributed_queries": (identity.attributed_queries, identity.ATTRIBUTED_QUERIES_SQL, False),
     "dead_services": (identity.dead_services, identity.DEAD_SERVICES_SQL, False),
+    "periodic_traffic": (investigation.periodic_traffic, investigation.PERIODIC_TRAFFIC_SQL, False),
 }
 
 
