@@ -4,9 +4,9 @@ The first pass decides blocks by length, link density and the share of stop
 words, and leaves short ones open. The second gives each open block the label
 of its nearest decided neighbours. Containers that a page names itself help
 both passes: text in menus, footers and the like is not main text, and the
-bounds of an article count as decided neighbours. A name alone doesn't make
-furniture of what holds an article or much prose: "has-sidebar" may name the
-whole page's layout.
+bounds of an article count as decided neighbours. What is named an advert, a
+notice or a comment never is. Other names are believed unless the page's article,
+or nearly all of its prose, lies inside: "widget" may name the whole page's layout.
 """
 
 from __future__ import annotations
@@ -38,8 +38,10 @@ SHORT = 70
 LONG = 200
 FEW_STOP_WORDS = 0.15
 MANY_STOP_WORDS = 0.30
-#: More of its characters inside links makes a block boilerplate.
+#: More of its characters inside links makes a block boilerplate. Articles link a lot within
+#: sentences, so there only what is hardly more than links is left out.
 LINK_DENSITY = 0.3
+LINK_DENSITY_IN_ARTICLE = 0.8
 
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
@@ -50,8 +52,8 @@ BLOCK_TAGS = frozenset(
 SILENT_TAGS = frozenset(
     "audio button canvas datalist head iframe math noscript object script select style svg template textarea title video".split()
 )
-#: Page furniture, by element and by the words in class, id and role attributes. A form counts as
-#: named only, since some pages lie in one as a whole.
+#: Page furniture, by element and by the words in class, id and role attributes. A form is taken
+#: for named, since some pages lie in one as a whole.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent
@@ -59,6 +61,11 @@ FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo promotion related reply replies search share sharing sidebar
     signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Those that name something which never holds a page's own text.
+COMMENT_WORDS = frozenset("comment comments disqus reply replies".split())
+NOTICE_WORDS = frozenset("ad ads advert advertisement advertising consent cookie cookies sponsor sponsored".split())
+#: With one of these, a name tells about the page and not what the element holds: "has-sidebar".
+STATE_WORDS = frozenset("active closed disabled enabled has hidden is no off on open with without".split())
 CONTENT_TAGS = frozenset(("article", "main"))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that the next one of their kind closes if their own end tag is missing.
@@ -69,6 +76,8 @@ _CUT_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
 _SPACE = re.compile(r"\s+")
 
 GOOD, BAD, OPEN = "good", "bad", "open"
+#: What elements mean that may hold furniture.
+WRAPPERS = ("comments", "furniture", "named")
 
 
 class _Blocks(HTMLParser):
@@ -77,13 +86,14 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, int]] = []
-        self.open: list[tuple[str, str]] = []  # tag and what it means: silent, furniture, named, content, link or nothing
-        self.depth = {"silent": 0, "content": 0, "link": 0}
-        # What may be furniture: the number of the one around it, and whether its tag alone says so.
+        self.open: list[tuple[str, str]] = []  # tag and what it means: a wrapper's kind, silent, content, link or nothing
+        self.depth = {"silent": 0, "content": 0, "link": 0, "comments": 0}
+        # What may be furniture: the number of the one around it, and whether it surely is.
         self.wrappers: list[tuple[int, bool]] = [(0, False)]
         self.wrapper = 0
         self.cleared = {0}
         self.containers = 0
+        self.content: dict[str, list[int]] = {"article": [], "main": []}  # the wrappers that articles lie in
         self.parts: list[str] = []
         self.linked = 0
 
@@ -99,14 +109,20 @@ class _Blocks(HTMLParser):
             return "silent"
         if tag == "a":
             return "link"
+        names = set()
+        for name in " ".join(v for k, v in attributes if v and k in ("class", "id", "role")).lower().split():
+            words = _NAME.findall(name)
+            if STATE_WORDS.isdisjoint(words):
+                names |= FURNITURE_WORDS.intersection(words)
+        if tag in ("html", "body"):
+            return ""
+        if tag != "main" and not COMMENT_WORDS.isdisjoint(names):
+            return "comments"
         if tag in CONTENT_TAGS:
-            return "content"
-        if tag in FURNITURE_TAGS or tag == "header" and not self.depth["content"]:
+            return "" if self.depth["comments"] else "content"
+        if tag in FURNITURE_TAGS or tag == "header" and not self.depth["content"] or not NOTICE_WORDS.isdisjoint(names):
             return "furniture"
-        named = " ".join(v for k, v in attributes if v and k in ("class", "id", "role")).lower()
-        if tag == "form" or tag not in ("html", "body") and not FURNITURE_WORDS.isdisjoint(_NAME.findall(named)):
-            return "named"
-        return ""
+        return "named" if names or tag == "form" else ""
 
     def _clear(self, wrapper: int) -> None:
         """Neither ``wrapper`` nor what lies around it is furniture."""
@@ -114,33 +130,51 @@ class _Blocks(HTMLParser):
             self.cleared.add(wrapper)
             wrapper = self.wrappers[wrapper][0]
 
-    def _furniture(self, by_tag: bool) -> list[bool]:
-        """For each wrapper whether it is or lies in furniture, of all kinds or by tag only."""
+    def _furniture(self, surely: bool) -> list[bool]:
+        """For each wrapper whether it is or lies in furniture, of all kinds or of the sure ones."""
         found: list[bool] = []
-        for at, (around, tagged) in enumerate(self.wrappers):
-            found.append(at not in self.cleared and (tagged or not by_tag) or at > 0 and found[around])
+        for at, (around, sure) in enumerate(self.wrappers):
+            found.append(at not in self.cleared and (sure or not surely) or at > 0 and found[around])
         return found
 
+    def _clear_content(self, within: list[int]) -> None:
+        """Clear what articles lie in; further in than others, they are teasers."""
+        depths = [0]
+        for around, _ in self.wrappers[1:]:
+            depths.append(depths[around] + 1)
+        least = min(depths[wrapper] for wrapper in within)
+        for wrapper in within:
+            if depths[wrapper] == least:
+                self._clear(wrapper)
+
+    def _clear_prose(self) -> None:
+        """Clear the wrappers that hold nearly all prose of a page without an article, from the outermost in."""
+        furniture = self._furniture(surely=True)
+        own = [0] * len(self.wrappers)
+        for text, linked, wrapper, _ in self.blocks:
+            if not furniture[wrapper] and _first_pass(text, linked, False, 0) == GOOD:
+                own[wrapper] += len(text)
+        held, inside = list(own), [[] for _ in own]
+        for at in range(len(held) - 1, 0, -1):
+            held[self.wrappers[at][0]] += held[at]
+            inside[self.wrappers[at][0]].append(at)
+        seen, next_in = own[0], inside[0]
+        while next_in:
+            most = max(next_in, key=held.__getitem__)
+            if 4 * seen >= held[most]:
+                return
+            self._clear(most)
+            seen += own[most]
+            next_in.remove(most)
+            next_in += inside[most]
+
     def judged(self) -> list[tuple[str, int, bool, int]]:
-        """The blocks, each with whether it lies in furniture in place of its wrapper.
-
-        A wrapper that is furniture by name only is cleared if it holds a long
-        block of prose or, on a page without an article, more than half of all prose.
-        """
-        if len(self.cleared) < len(self.wrappers):
-            tagged = self._furniture(by_tag=True)
-            prose = [0] * len(self.wrappers)
-            for text, linked, wrapper, _ in self.blocks:
-                if not tagged[wrapper] and _first_pass(text, linked, False, 0) == GOOD:
-                    prose[wrapper] += len(text)
-                    if len(text) >= LONG:
-                        self._clear(wrapper)
-            for at in range(len(prose) - 1, 0, -1):
-                prose[self.wrappers[at][0]] += prose[at]
-            for at, held in enumerate(prose):
-                if 2 * held > prose[0] and not self.containers:
-                    self._clear(at)
-        furniture = self._furniture(by_tag=False)
+        """The blocks, each with whether it lies in furniture in place of its wrapper."""
+        if within := self.content["article"] or self.content["main"]:
+            self._clear_content(within)
+        else:
+            self._clear_prose()
+        furniture = self._furniture(surely=False)
         return [(text, linked, furniture[wrapper], inside) for text, linked, wrapper, inside in self.blocks]
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
@@ -154,13 +188,13 @@ class _Blocks(HTMLParser):
             self._close()
         meaning = self._meaning(tag, attributes)
         self.open.append((tag, meaning))
-        if meaning in ("furniture", "named"):
-            self.wrappers.append((self.wrapper, meaning == "furniture"))
+        if meaning in WRAPPERS:
+            self.wrappers.append((self.wrapper, meaning != "named"))
             self.wrapper = len(self.wrappers) - 1
-        elif meaning:
-            if meaning == "content":
-                self.containers += not self.depth["content"]
-                self._clear(self.wrapper)
+        if meaning == "content":
+            self.containers += not self.depth["content"]
+            self.content[tag].append(self.wrapper)
+        if meaning in self.depth:
             self.depth[meaning] += 1
 
     def handle_startendtag(self, tag: str, attributes: list) -> None:
@@ -170,9 +204,9 @@ class _Blocks(HTMLParser):
 
     def _close(self) -> None:
         _, meaning = self.open.pop()
-        if meaning in ("furniture", "named"):
+        if meaning in WRAPPERS:
             self.wrapper = self.wrappers[self.wrapper][0]
-        elif meaning:
+        if meaning in self.depth:
             self.depth[meaning] -= 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -196,7 +230,7 @@ class _Blocks(HTMLParser):
 
 
 def _first_pass(text: str, linked: int, furniture: bool, container: int) -> str:
-    if furniture or linked > LINK_DENSITY * len(text):
+    if furniture or linked > (LINK_DENSITY_IN_ARTICLE if container else LINK_DENSITY) * len(text):
         return BAD
     if len(text) < SHORT:
         return OPEN

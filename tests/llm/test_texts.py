@@ -43,6 +43,39 @@ def test_names_of_wrappers_do_not_drop_the_text_inside():
             assert main_text(page) == text[3:-4].replace("</p><p>", "\n")
 
 
+LONG_PROSE = " ".join([PROSE] * 4)
+
+
+def test_long_adverts_notices_sidebars_and_comments_are_left_out():
+    article = f"<h1>Title</h1><p>{LONG_PROSE}</p>"
+    wrappers = (
+        '<div class="cookie-notice">{}</div>', '<div class="ad">{}</div>', '<div id="sidebar"><p>{}</p></div>', "<aside>{}</aside>",
+        '<section id="comments"><article class="comment">{}</article></section>', '<article class="comment-body" id="comment-7">{}</article>',
+        '<div class="post-comments"><article>{}</article></div>', '<div class="related"><article><p>{}</p></article></div>',
+    )
+    for wrapper in wrappers:
+        extra = wrapper.format(LONG_PROSE.upper())
+        for page in (f"<article>{article}</article>{extra}", f"{extra}<main>{article}</main>", f"<main><article>{article}</article>{extra}</main>"):
+            if "related" not in wrapper or "<article><h1>" in page:
+                assert main_text(page) == f"Title\n{LONG_PROSE}", page[:80]
+        if "related" not in wrapper:
+            assert main_text(f"<p>{LONG_PROSE}</p>{extra}") == LONG_PROSE, wrapper
+
+
+def test_text_inside_one_large_wrapper_is_kept():
+    deep = '<div class="widget">' * 3000 + "{}" + "</div>" * 3000
+    for wrapper in ("<form>{}</form>", '<div class="search"><div class="widget">{}</div></div>', deep):
+        page = wrapper.format(f"<p>{LONG_PROSE}</p><p>{PROSE}</p>")
+        assert main_text(f"<div>{LINKS}</div>{page}<footer>{LONG_PROSE}</footer>") == f"{LONG_PROSE}\n{PROSE}"
+
+
+def test_sentences_full_of_links_belong_to_an_article():
+    sentence = 'The <a href="/a">capital of the province</a> lies on the <a href="/b">northern river</a> near <a href="/c">the old harbour</a>.'
+    page = f"<article><h1>Title</h1><p>{PROSE}</p><p>{sentence}</p>{LINKS}<p>{PROSE}</p></article>"
+    plain = "The capital of the province lies on the northern river near the old harbour."
+    assert main_text(page) == f"Title\n{PROSE}\n{plain}\n{PROSE}"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "x"), (2, None, "", "x"), (None, "v", f"<p>{PROSE}<p", "x"), (3, "w", "<<>&#x0;</b></p>" * 50, "x"), (3, "w", PROSE * 9000, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
