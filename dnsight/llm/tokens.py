@@ -16,7 +16,7 @@ from array import array
 from functools import lru_cache
 from pathlib import Path
 from string import punctuation
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -83,8 +83,9 @@ class WordIds(_Words):
             if word.islower() and is_normalized("NFC", word):
                 return array("I", [t.id for t in self.model.tokenize(self.as_bytes(word)[0][0])]).tobytes()
         else:
+            # Some letters turn into a letter and a combining mark, which marks after it would join.
             letters = word.rstrip(END_MARKS)
-            if letters.isalpha():
+            if letters.isalpha() and normalize("NFC", letters.lower()).isalpha():
                 return self[letters] + self[word[len(letters) :]]
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+from array import array
+
 from tokenizers import Tokenizer, models
 
 from dnsight.llm.html_text import extract_main_text, main_text
@@ -97,6 +100,18 @@ def test_section_tokens_add_up_to_the_documents(spark):
             assert r["n_tokens"] == len(tokenizer.encode(text[r["start"] : r["end"]], add_special_tokens=False).ids if text else ())
 
 
+def test_every_letter_has_the_ids_of_the_tokenizer():
+    """Each letter of Unicode alone, before marks, and inside a word in upper and lower case."""
+    words, tokenizer = WordIds(vocabulary_path(None)), Tokenizer.from_file(vocabulary_path(None))
+    letters = [chr(i) for i in range(sys.maxunicode + 1) if chr(i).isalpha()]
+    for form in ("{}", "{}.", "A{}n-,", "{}S{}"):
+        for at in range(0, len(letters), 20_000):
+            texts = [form.format(letter, letter) for letter in letters[at : at + 20_000]]
+            expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+            wrong = [t for t, e in zip(texts, expected) if words.ids(t) != array("I", e.ids).tobytes()]
+            assert not wrong, wrong[:20]
+
+
 def test_a_vocabulary_that_joins_words_encodes_whole_texts(tmp_path):
     path = str(tmp_path / "joining.json")
     vocabulary = {"a": 0, " ": 1, "b": 2, "a ": 3, "a b": 4}
