@@ -78,3 +78,16 @@ def test_crossover_keeps_every_piece_once():
     child = cross(first, second, sizes, 100, rng)
     assert sorted(i for group in child for i in group) == list(range(300))
     assert all(sum(sizes[i] for i in group) <= 100 for group in child)
+
+
+def test_breeding_beats_plain_best_fit(spark):
+    """Lengths made of 40 triples that fill a sequence each: hard for one pass of best fit."""
+    rng = random.Random(1)
+    lengths = []
+    for _ in range(40):
+        a = rng.randint(26, 44)
+        b = rng.randint(26, 70 - a) if a < 44 else 26
+        lengths += [a, b, 100 - a - b]
+    rng.shuffle(lengths)
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long").coalesce(1)
+    assert check_packing(pack(pieces, capacity=100).collect(), 100) < len(best_fit([], range(120), lengths, 100))
