@@ -4,16 +4,16 @@ Resolution reduces the answer table to one address per lookup key (the
 lowest valid IPv4 by value) before joining, so repeats and row order in
 the answers cannot change a result.
 
-Geolocation avoids a range join: every distinct address is paired with
-each prefix length 0-32 and its top bits, and equi-joined on
-``(length, prefix)`` with the parsed blocks; the longest matching length
-wins. The work grows with distinct addresses times 33, never with
-addresses times blocks.
+Blocks nest, and the longest match wins. They are first flattened: at each
+address where a block begins or ends, the innermost block there is looked up, and
+it holds until the next such address. Addresses are then merged with these places
+in numeric order. The merge is split by the first 16 bits, where every part starts
+with a place of its own, so each address is shuffled once, as one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dnsight.functions.addresses import cidr_length, cidr_network, ipv4_number, prefix_of
@@ -21,6 +21,9 @@ from dnsight.functions.domains import lookup_key
 
 PLACE_COLUMNS = ("country", "city", "lat", "long")
 
+#: Addresses that share all bits but these are merged with the places in one sorted run.
+RUN_BITS = 16
+
 
 def best_answers(resolutions: DataFrame) -> DataFrame:
     """One answer per lookup key: the valid IPv4 address lowest by value, as stored."""
@@ -65,16 +68,33 @@ def valid_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
+def flat_places(blocks: DataFrame) -> DataFrame:
+    """``_num, _place``: the place that holds from an address on, NULL where no block is.
+
+    There is a row for each address at which a block starts or ends, and for the
+    first address of each run of 65536 that a block covers.
+    """
+    valid = valid_blocks(blocks)
+    first = F.expr("shiftleft(_prefix, 32 - _len)")
+    after = first + F.expr("shiftleft(1L, 32 - _len)")
+    runs = F.transform(F.sequence(F.shiftright(first, RUN_BITS), F.shiftright(after - 1, RUN_BITS)), lambda run: run * (1 << RUN_BITS))
+    edges = F.filter(F.concat(F.array(first, after), runs), lambda at: at >= first)
+    points = valid.select(F.explode(edges).alias("_num")).distinct()
+    lengths = points.select("_num", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("_len"))
+    hits = lengths.withColumn("_prefix", prefix_of("_num", "_len")).join(valid, ["_len", "_prefix"])
+    inner = hits.groupBy("_num").agg(F.max_by("_place", "_len").alias("_place"))
+    return points.join(inner, "_num", "left")
+
+
 def locate_addresses(addresses: DataFrame, blocks: DataFrame, ip_col: str = "target_ip") -> DataFrame:
     """Distinct addresses of ``ip_col`` with the place of their longest matching block."""
     a = addresses.select(F.col(ip_col).alias("_ip")).where(F.col("_ip").isNotNull()).distinct()
     a = a.withColumn("_num", ipv4_number("_ip")).where(F.col("_num").isNotNull())
-    cand = a.select(
-        "_ip", "_num", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("_len")
-    ).withColumn("_prefix", prefix_of("_num", "_len"))
-    hits = cand.join(valid_blocks(blocks), ["_len", "_prefix"], "inner")
-    best = hits.groupBy("_ip").agg(F.max_by(F.col("_place"), F.col("_len")).alias("_place"))
-    return best.select("_ip", *[F.col(f"_place.{c}").alias(c) for c in PLACE_COLUMNS])
+    places = flat_places(blocks).select("_num", F.struct("_place").alias("_from"))
+    in_order = Window.partitionBy(F.shiftright("_num", RUN_BITS)).orderBy("_num", F.col("_from").isNull())
+    merged = a.unionByName(places, allowMissingColumns=True)
+    found = merged.withColumn("_from", F.last("_from", ignorenulls=True).over(in_order)).where("_ip is not null")
+    return found.select("_ip", *[F.col(f"_from._place.{c}").alias(c) for c in PLACE_COLUMNS])
 
 
 def geolocate(df: DataFrame, blocks: DataFrame, ip_col: str = "target_ip") -> DataFrame:
