@@ -8,6 +8,7 @@ hour at a daylight-saving change do so in the results too.
 from __future__ import annotations
 
 import datetime as _dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # covers a daylight-saving shift.
 _ZONE_SLACK_SECONDS = 86400
 
+# Clocks change by a few hours at most.
+_CLOCK_CHANGE = _dt.timedelta(hours=4)
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -85,17 +89,28 @@ def date_literal(text: str) -> Column:
     return F.expr(f"DATE'{_dt.date.fromisoformat(str(text)).isoformat()}'")
 
 
-def epoch_bounds(start: str | None, end: str | None) -> tuple[int | None, int | None]:
-    """Epoch-second bounds that surely contain a local wall-clock range.
+def epoch_second(text: str, tz: str = DEFAULT_ZONE) -> int | None:
+    """The epoch second of a wall-clock time in ``tz``; None if clocks change around it.
+
+    A query is at or after the wall-clock time exactly if its epoch second is.
+    Where an hour is skipped or repeated nearby, that may not hold.
+    """
+    wall, zone = parse_wall(text), ZoneInfo(tz)
+    at = [(wall + shift).replace(tzinfo=zone) for shift in (-_CLOCK_CHANGE, _dt.timedelta(0), _CLOCK_CHANGE)]
+    if len({moment.utcoffset() for moment in at}) > 1 or wall.microsecond:
+        return None
+    return int(at[1].timestamp())
+
+
+def epoch_bounds(start: str | None, end: str | None, tz: str = DEFAULT_ZONE) -> tuple[int | None, int | None]:
+    """Epoch seconds that enclose a local wall-clock range, exactly where ``epoch_second`` can tell.
 
-    They are plain literals, so Catalyst pushes them to the Parquet scan,
-    while the exact filter on converted time still runs afterwards.
+    They are plain literals, so Catalyst pushes them to the Parquet scan.
     """
-    lo = hi = None
-    if start is not None:
-        s = parse_wall(start).replace(tzinfo=_dt.timezone.utc)
-        lo = int(s.timestamp()) - _ZONE_SLACK_SECONDS
-    if end is not None:
-        e = parse_wall(end).replace(tzinfo=_dt.timezone.utc)
-        hi = int(e.timestamp()) + _ZONE_SLACK_SECONDS
-    return lo, hi
+    bounds = []
+    for text, slack in ((start, -_ZONE_SLACK_SECONDS), (end, _ZONE_SLACK_SECONDS)):
+        exact = None if text is None else epoch_second(text, tz)
+        if text is not None and exact is None:
+            exact = int(parse_wall(text).replace(tzinfo=_dt.timezone.utc).timestamp()) + slack
+        bounds.append(exact)
+    return bounds[0], bounds[1]

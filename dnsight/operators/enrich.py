@@ -37,9 +37,9 @@ def distinct_logs(logs: DataFrame) -> DataFrame:
     return logs.dropDuplicates(["id"])
 
 
-def epoch_prefilter(logs: DataFrame, start: str | None, end: str | None) -> DataFrame:
-    """Coarse epoch bounds around a local window; they reach the Parquet scan."""
-    lo, hi = tu.epoch_bounds(start, end)
+def epoch_prefilter(logs: DataFrame, start: str | None, end: str | None, tz: str = tu.DEFAULT_ZONE) -> DataFrame:
+    """Epoch bounds around a local window; they reach the Parquet scan."""
+    lo, hi = tu.epoch_bounds(start, end, tz)
     if lo is not None:
         logs = logs.where(F.col("timestamp") >= F.lit(lo))
     if hi is not None:
@@ -66,6 +66,7 @@ def enriched_queries(
     category: str | None = DEFAULT_CATEGORY,
     dedupe: bool = True,
     extra: Sequence[str] = (),
+    all_columns: bool = False,
 ) -> DataFrame:
     """Logs in local time joined to their status result and device rows.
 
@@ -74,10 +75,12 @@ def enriched_queries(
     row whose ``ip`` equals its ``client``; unmatched rows drop, and a
     shared address gives one row per device row. ``start`` and ``end`` are
     inclusive local wall-clock bounds; ``None`` leaves that side open.
-    ``extra`` names further log columns to carry after the view's own.
+    ``extra`` names further log columns to carry after the view's own. Set
+    ``all_columns`` if the result is written or read in full: repeats are then
+    told by whole rows, which needs no sorting, but every column is shuffled.
     """
     base = ("id", "timestamp", "type", "status", "domain", "client")
-    lg = epoch_prefilter(logs, start, end).select(*base, *[c for c in extra if c not in base])
+    lg = epoch_prefilter(logs, start, end, tz).select(*base, *[c for c in extra if c not in base])
     dev = devices.select("ip", "hwaddr", "name", "friendly_name", "device_type")
     if category is not None:
         dev = dev.where(F.col("device_type") == F.lit(category))
@@ -85,7 +88,9 @@ def enriched_queries(
     # The device side is left to the planner: it is broadcast when its size
     # is under the broadcast threshold and shuffled otherwise.
     joined = lg.join(dev, lg["client"] == dev["ip"], "inner")
-    if dedupe:
+    if dedupe and all_columns:
+        joined = joined.distinct()
+    elif dedupe:
         # Repeated ids are identical rows, so they meet the same device rows;
         # dropping them after the device filter shuffles only matching rows.
         # (hwaddr, ip) is unique in the register and ip is fixed by client.
@@ -105,9 +110,10 @@ def enriched_queries(
         "device_type",
         *[c for c in extra if c not in VIEW_COLUMNS],
     )
-    if start is not None:
+    # Other bounds were exact at the scan.
+    if start is not None and tu.epoch_second(start, tz) is None:
         out = out.where(F.col("date_time") >= tu.ntz_literal(start))
-    if end is not None:
+    if end is not None and tu.epoch_second(end, tz) is None:
         out = out.where(F.col("date_time") <= tu.ntz_literal(end))
     return out
 

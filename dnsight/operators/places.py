@@ -41,8 +41,9 @@ def domain_locations(stats: DataFrame, resolutions: DataFrame, blocks: DataFrame
 def domain_markers(locations: DataFrame, colors: dict = CATEGORY_COLORS) -> DataFrame:
     """One marker per located domain, sized 5-50 by volume and coloured by vendor."""
     located = locations.where(F.col("lat").isNotNull() & F.col("long").isNotNull())
-    lo = located.agg(F.min("total_queries")).scalar()
-    hi = located.agg(F.max("total_queries")).scalar()
+    # Both bounds in one subquery, since each one runs the whole job again.
+    bounds = located.agg(F.struct(F.min("total_queries").alias("lo"), F.max("total_queries").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     span = hi - lo
     size = F.when(span == 0, F.lit(5.0)).otherwise(
         F.lit(5.0) + F.try_divide(F.col("total_queries") - lo, span) * F.lit(45.0)

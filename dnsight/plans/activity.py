@@ -9,7 +9,7 @@ from dnsight.plans import common
 
 
 def enriched_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.view(spark, data_dir)
+    return common.view(spark, data_dir, all_columns=True)
 
 
 def category_query_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def volume_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def investigation_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Everything suspicious about each device, gathered into cases; the view is written once."""
     out_dir = out_dir or run_dir(spark, "investigation_cases")
-    view = common.write_read(common.view(spark, data_dir), f"{out_dir}/view")
+    view = common.write_read(common.view(spark, data_dir, all_columns=True), f"{out_dir}/view")
     return cases.investigation_cases(
         view, series.anomaly_incidents(view), domains.rare_domain_bursts(view), volume_levels(spark, data_dir),
         first_date="2026-03-01", last_date="2026-04-25",

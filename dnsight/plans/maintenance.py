@@ -141,7 +141,7 @@ def export_dashboard_tables(
 ) -> DataFrame:
     """Write hourly series, flagged hours and the enriched view as CSV; the series read back."""
     out_dir = out_dir or run_dir(spark, "export_dashboard_tables")
-    view = common.write_read(common.view(spark, data_dir), f"{out_dir}/_view")
+    view = common.write_read(common.view(spark, data_dir, all_columns=True), f"{out_dir}/_view")
     hourly = series.hourly_counts(view)
     flagged = series.anomalous_hours(series.with_zscore(hourly))
     writers.write_csv(hourly, f"{out_dir}/hourly_series")

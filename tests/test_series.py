@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
+from dnsight.functions.timeutil import epoch_second
 from dnsight.operators.inference import infer_device_types
 from dnsight.operators.series import seasonal_zscores
 
@@ -46,3 +48,15 @@ def test_devices_get_the_type_of_those_that_query_alike(spark):
     assert got == {
         f"10.0.0.{at}": (24, "IoT") if at % 2 == 0 else (120, "Human Device") for at in range(16, 24)
     }
+
+
+def test_wall_clock_bounds_are_exact_away_from_clock_changes():
+    zone = ZoneInfo("America/Chicago")
+    local = lambda second: dt.datetime.fromtimestamp(second, zone).replace(tzinfo=None)
+    for start in (dt.datetime(2026, month, day, hour) for month, day in ((3, 7), (3, 8), (3, 9), (11, 1), (11, 2)) for hour in range(24)):
+        exact = epoch_second(str(start))
+        if exact is None:
+            assert start.date() in (dt.date(2026, 3, 8), dt.date(2026, 11, 1), dt.date(2026, 3, 7))
+            continue
+        for second in range(exact - 20 * 3600, exact + 20 * 3600, 1799):
+            assert (local(second) >= start) == (second >= exact)

@@ -21,7 +21,7 @@ def test_stored_logs_give_the_same_series_and_skip_other_days(spark, odd_dir):
     day = common.stored_view(spark, store, status, devices, "2026-04-06 00:00:00", "2026-04-06 23:59:59")
     plan = plan_text(hourly_counts(day))
     assert "PartitionFilters: [isnotnull(log_date" in plan
-    assert "(log_date" in plan and ">= 2026-04-05)" in plan and "<= 2026-04-07)" in plan
+    assert "(log_date" in plan and ">= 2026-04-06)" in plan and "<= 2026-04-07)" in plan
 
 
 def test_appended_exports_carry_no_tag_and_never_repeat(spark, odd_dir):
