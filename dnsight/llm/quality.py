@@ -21,6 +21,8 @@ from dnsight.llm.batches import map_rows
 
 #: Labelled documents that a model is fitted on; more don't change its accuracy.
 SAMPLE_DOCUMENTS = 6_000
+#: Passages of each that the model learns from: 130 MB in all at the most.
+LEARNED_PASSAGES = 32
 #: Scores from here on predict good quality.
 THRESHOLD = 0.3
 
@@ -73,6 +75,17 @@ def passage_features(text: str | None) -> Iterator[np.ndarray]:
         yield np.sqrt(np.concatenate(parts, axis=1) / total).astype(np.float32)
 
 
+def learned_features(text: str | None, most: int) -> np.ndarray:
+    """The features of up to ``most`` passages, evenly spread over the whole text."""
+    held, step, count = np.empty((0, FEATURES), np.float32), 1, 0
+    for block in passage_features(text):
+        held = np.concatenate([held, block[-count % step :: step]])
+        count += len(block)
+        while len(held) > most:
+            held, step = held[::2], 2 * step
+    return held
+
+
 @dataclass
 class QualityModel:
     """Weights of the encoder, the gated attention and the score."""
@@ -163,7 +176,9 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENT
     """A model of ``labels.quality``, fitted on up to ``sample`` labelled documents outside the held-out fifth.
 
     The sample is drawn by a hash of the id over all labels; rows without an
-    id or a label of 0 or 1 are left out. Only texts are learned from.
+    id or a label of 0 or 1 are left out. Only texts are learned from, and of
+    each up to ``LEARNED_PASSAGES`` passages, so what is gathered is bounded
+    however long texts are. Scoring reads every passage.
     """
     chosen = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -174,7 +189,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENT
 
     def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, quality, text in rows:
-            features = np.concatenate(list(passage_features(text)))
+            features = learned_features(text, LEARNED_PASSAGES)
             yield doc_id, quality, len(features), features.astype(np.float16).tobytes()
 
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")

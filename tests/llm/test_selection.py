@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import mixed_sources
 from dnsight.llm.jobs import URL_RULES, quality_scores, table
 from dnsight.llm.mixing import mix
-from dnsight.llm.quality import fit, score_quality, train, with_good_quality
+from dnsight.llm.quality import fit, learned_features, passage_features, score_quality, train, with_good_quality
 from dnsight.llm.url_rules import Rule, judge_urls
 from dnsight.llm.vector_search import nearest_neighbours
 
@@ -27,6 +27,16 @@ def test_quality_of_held_out_documents(spark, mid_dir):
     assert sum(r["predicted"] == r["quality"] for r in rows) >= 0.9 * len(rows)
 
 
+def test_long_texts_are_learned_from_evenly_spread_passages():
+    rng = random.Random(3)
+    text = "".join(rng.choice("abc ,.") for _ in range(700_000))
+    every = np.concatenate(list(passage_features(text)))
+    assert np.array_equal(learned_features(text, 1000), every)
+    for most in (1, 10, 32, 699):
+        step = next(2**i for i in range(20) if len(every[:: 2**i]) <= most)
+        assert np.array_equal(learned_features(text, most), every[::step])
+
+
 def test_quality_of_odd_texts(spark):
     rows = [(1, None, None), (2, "", 0.5), (None, "x" * 3_000_000, None), (3, " ", 1.0), (3, "It was late.", 0.0)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, score double")
