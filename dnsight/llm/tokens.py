@@ -85,7 +85,7 @@ class WordIds(_Words):
         else:
             # Some letters turn into a letter and a combining mark, which marks after it would join.
             letters = word.rstrip(END_MARKS)
-            if letters.isalpha() and normalize("NFC", letters.lower()).isalpha():
+            if letters.isalpha() and (letters.isascii() or normalize("NFC", letters.lower()).isalpha()):
                 return self[letters] + self[word[len(letters) :]]
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
