@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dnsight.llm import jobs, quality
 from dnsight.llm.exact_dedup import without_exact_duplicates
 from dnsight.llm.near_dedup import without_near_duplicates
-from dnsight.llm.rows import ROW, number_rows, numbered
+from dnsight.llm.rows import number_rows, numbered
 from dnsight.sources.tables import run_dir
 
 
@@ -33,10 +33,12 @@ def distinct_enough(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as it takes to bring its source to its weight."""
-    docs = numbered(docs)
-    taken = jobs.mixture(docs, carried=[ROW]).where("copies > 0").select(ROW, F.col("copies").alias("_copies"))
-    repeated = docs.join(taken, ROW).withColumn("_copies", F.explode(F.array_repeat("_copies", F.col("_copies"))))
-    return repeated.drop(ROW, "_copies")
+    docs, number = numbered(docs)
+    taken = jobs.mixture(docs, carried=[number]).where("copies > 0").select(number, "copies")
+    # Kept together, the documents' own columns can't be mistaken for the mixture's.
+    whole = docs.select(number, F.struct(docs.drop(number).columns).alias("document"))
+    repeated = whole.join(taken, number).select("document", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

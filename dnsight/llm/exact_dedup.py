@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsight.llm.batches import map_rows
-from dnsight.llm.rows import ROW, numbered
+from dnsight.llm.rows import numbered, row_column
 from dnsight.sources.tables import run_dir
 
 #: Bytes of text that a task's first trie may hold before it is written out.
@@ -128,8 +128,8 @@ def exact_duplicates(documents: DataFrame, out_dir: str | None = None) -> DataFr
     """
     spark = documents.sparkSession
     path = f"{out_dir or run_dir(spark, 'exact_duplicates')}/rows"
-    given = ROW in documents.columns
-    number = F.col(ROW) if given else F.monotonically_increasing_id()
+    given = row_column(documents)
+    number = F.col(given) if given else F.monotonically_increasing_id()
     rows = documents.select("doc_id", "text", number.alias("row"))
     map_rows(
         rows,
@@ -149,7 +149,7 @@ def exact_duplicates(documents: DataFrame, out_dir: str | None = None) -> DataFr
         "group_size",
         (F.col("row") == F.col("keep_row")).alias("kept"),
         F.col("sha").alias("text_sha256"),
-        *([F.col("row").alias(ROW)] if given else []),
+        *([F.col("row").alias(given)] if given else []),
     )
 
 
@@ -202,6 +202,6 @@ def _owners(rows: Iterator[tuple]) -> Iterator[tuple]:
 
 def without_exact_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each group of equal texts, all columns unchanged."""
-    rows = numbered(documents)
-    kept = exact_duplicates(rows).where("kept").select(ROW)
-    return rows.join(kept, ROW, "left_semi").select(documents.columns)
+    rows, number = numbered(documents)
+    kept = exact_duplicates(rows).where("kept").select(number)
+    return rows.join(kept, number, "left_semi").select(documents.columns)

@@ -98,17 +98,22 @@ def mix(
         F.greatest(F.col("share") - F.coalesce(whole, F.lit(0)) * F.col("size"), F.lit(0.0)).alias("left"),
     )
     drawn = F.xxhash64(F.lit(seed), "whole", F.coalesce("doc_id", "_row"), "n_tokens")
-    placed = plain.join(tree, keys).withColumn("_draw", drawn)
+    placed = plain.join(tree.checkpoint(), keys).withColumn("_draw", drawn)
     placed = placed.withColumn("_part", F.shiftrightunsigned("_draw", 64 - ORDER_PARTS.bit_length() + 1))
-    parts = placed.groupBy(*keys, "_part").agg(F.sum("n_tokens").alias("_tokens"))
-    ordered = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("_before", F.coalesce(F.sum("_tokens").over(ordered), F.lit(0)))
-    # Only the part in which a leaf's budget ends needs its documents ranked.
-    within = Window.partitionBy(*keys, "_part").orderBy("_draw", "_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ends = placed.join(parts, [*keys, "_part"])
-    up_to = F.col("_before") + F.sum("n_tokens").over(within)
-    copies = F.col("whole") + (up_to <= F.col("left") + 1e-6).cast("int")
-    return ends.withColumn("copies", F.least(copies, F.lit(epochs))).select(
+    parts = placed.groupBy(*keys, "left", "_part").agg(F.sum("n_tokens").alias("_tokens"))
+    ordered = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = parts.withColumn("_up_to", F.sum("_tokens").over(ordered)).where(F.col("_up_to") > F.col("left") + 1e-6)
+    end = parts.groupBy(*keys).agg(F.min(F.struct("_part", (F.col("_up_to") - F.col("_tokens")).alias("before"))).alias("_end"))
+    # Documents before the part in which their leaf's budget ends are taken, those after it
+    # aren't, and only those in it are ranked.
+    placed = placed.join(end.checkpoint(), keys, "left")
+    ends_here = F.coalesce(F.col("_part") == F.col("_end._part"), F.lit(False))
+    within = Window.partitionBy(*keys).orderBy("_draw", "_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    up_to = F.col("_end.before") + F.sum("n_tokens").over(within)
+    ranked = placed.where(ends_here).withColumn("_taken", up_to <= F.col("left") + 1e-6)
+    others = placed.where(~ends_here).withColumn("_taken", F.coalesce(F.col("_part") < F.col("_end._part"), F.lit(True)))
+    copies = F.col("whole") + F.col("_taken").cast("int")
+    return others.unionByName(ranked).withColumn("copies", F.least(copies, F.lit(epochs))).select(
         "doc_id",
         *(F.when(F.col(key) != "\0", F.col(key)).alias(name) for key, name in zip(keys, names)),
         "n_tokens",

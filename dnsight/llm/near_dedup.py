@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsight.llm.batches import map_rows
-from dnsight.llm.rows import ROW, numbered
+from dnsight.llm.rows import numbered
 from dnsight.operators.graph import connected_components
 from dnsight.sources.tables import run_dir
 
@@ -267,9 +267,10 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     The row with the smallest ``doc_id`` stays. Rows that repeat an id are
     compared each by itself; rows without one all stay.
     """
-    rows = numbered(documents)
+    rows, number = numbered(documents)
     named = rows.where("doc_id is not null")
-    groups = near_duplicates(named.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
-    first = groups.join(named.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(F.struct("doc_id", ROW)).alias("first"))
-    kept = named.join(first.select(f"first.{ROW}"), ROW, "left_semi")
+    groups = near_duplicates(named.select(F.col(number).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(number), "component_id").join(named.select(number, "doc_id"), number)
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", number)).alias("first"))
+    kept = named.join(first.select(f"first.{number}"), number, "left_semi")
     return kept.unionByName(rows.where("doc_id is null")).select(documents.columns)
