@@ -2,24 +2,30 @@
 
 A host is compared from its last label on: ``m.example.net`` becomes
 ``net.example.m.``, so that a host and all its subdomains are one interval of
-keys. URLs are range-partitioned and sorted by key; a sweep over each
-partition keeps a stack of the nested rules that are active at the current
-key, and the longest one whose path fits decides.
+keys. URLs and rules are dealt to ranges of keys, a rule to every range that
+its interval touches. A sweep over each sorted range keeps a stack of the
+nested hosts whose rules are active at the current key, and the longest rule
+whose path fits decides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from bisect import insort
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dnsight.llm.batches import map_rows
 
-#: Rules travel to every task, so a list must stay below this length.
-MOST_RULES = 200_000
+#: URLs whose keys are drawn, on average, to find ranges that hold about as many URLs each.
+SAMPLE_URLS = 20_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+RULES = "host string, path string, verdict string"
 
 
 class Rule(NamedTuple):
@@ -30,6 +36,24 @@ class Rule(NamedTuple):
     verdict: str
 
 
+@dataclass
+class HostRules:
+    """The rules of one host: verdicts by path, and the lengths that these paths have."""
+
+    key: str
+    host: str
+    verdicts: dict[str, str] = field(default_factory=dict)
+    lengths: list[int] = field(default_factory=list)
+
+    def add(self, path: str, verdict: str) -> None:
+        self.verdicts[path] = verdict
+        if len(path) not in self.lengths:
+            insort(self.lengths, len(path))
+
+    def longest(self, path: str) -> str | None:
+        return next((path[:n] for n in reversed(self.lengths) if n <= len(path) and path[:n] in self.verdicts), None)
+
+
 def url_host(url: Column) -> Column:
     """After the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; else empty."""
     return F.translate(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")), UPPER, LOWER)
@@ -40,47 +64,83 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def host_key(host: str) -> str:
-    return "".join(label + "." for label in reversed(host.split("."))) if host else ""
+def host_key(host: Column) -> Column:
+    """The labels of ``host`` from the last to the first, each followed by a dot; empty for no host."""
+    labels = F.array_join(F.reverse(F.split(host, r"\.")), ".")
+    return F.when(host == "", "").otherwise(F.concat(labels, F.lit(".")))
 
 
-def judge_urls(urls: DataFrame, rules: Sequence[Rule], default: str = "allow") -> DataFrame:
+def judge_urls(urls: DataFrame, rules: DataFrame | Sequence[Rule], default: str = "allow") -> DataFrame:
     """``urls`` with ``host``, ``path``, ``rule`` and ``verdict``; columns of these names are replaced.
 
-    ``rule`` is the host and path of the longest rule that fits, by characters;
-    at equal length the one with the longer host, then the first listed. Without
-    one it is null and ``verdict`` is ``default``. A null ``url``, or one without
-    ``://``, has an empty host that no rule fits. Every row comes back once.
+    ``rules`` has the columns of ``Rule``, and any number of rows. ``rule`` is
+    the host (in lower case) and path of the longest rule that fits, by
+    characters; at equal length the one with the longer host. If a host and
+    path are listed more than once, the verdict that sorts last counts, so
+    ``block`` beats ``allow``. Rules without a host fit nothing, and a null
+    path is empty. Without a fitting rule, ``rule`` is null and ``verdict`` is
+    ``default``. A null ``url``, or one without ``://``, has an empty host that
+    no rule fits. Every row comes back once. Of the rules, a task holds those
+    of one host and its parent domains at a time.
     """
-    if len(rules) > MOST_RULES:
-        raise ValueError(f"{len(rules)} rules: at most {MOST_RULES} fit into every task")
-    listed = sorted(
-        ((host_key(rule.host.lower()), at, rule) for at, rule in enumerate(rules) if rule.host), key=lambda r: r[:2]
+    spark = urls.sparkSession
+    if not isinstance(rules, DataFrame):
+        rules = spark.createDataFrame(list(rules), RULES)
+    known = urls.drop("host", "path", "rule", "verdict").withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bounds = _bounds(known.select(host_key(F.col("host"))), ranges)
+    first, last = _position(bounds, "left"), _position(bounds, "right")
+
+    # A key that fills several ranges, such as that of one busy host, is spread over them by row.
+    spread = F.xxhash64(*(name for name, kind in known.dtypes if "map<" not in kind and "variant" not in kind))
+    pages = known.select(host_key(F.col("host")).alias("key"), F.struct("*").alias("page"), spread.alias("spread"))
+    pages = pages.withColumns({"first": first("key"), "last": last("key")}).select(
+        (F.col("first") + F.pmod("spread", F.col("last") - F.col("first") + 1)).cast("int").alias("range"), "key", "page"
+    )
+    listed = rules.select(F.translate("host", UPPER, LOWER).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
+    listed = listed.where("host != ''").groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
+    listed = listed.withColumn("key", host_key(F.col("host")))
+    # Every key of the host's subdomains sorts between its own key and that key with the last character there is.
+    end = F.concat("key", F.lit("\U0010ffff"))
+    listed = listed.withColumns({"first": first("key"), "last": last(end)}).select(
+        F.explode(F.sequence("first", "last")).alias("range"), "key", F.struct("host", "path", "verdict").alias("rule")
     )
-    names = ("host", "path", "rule", "verdict", "_at", "_key")
-    known = urls.drop(*names).withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    labels = F.reverse(F.split("host", r"\."))
-    keyed = known.withColumn("_key", F.when(F.col("host") == "", "").otherwise(F.concat(F.array_join(labels, "."), F.lit("."))))
-    width = len(known.columns)
 
     def sweep(rows: Iterator[tuple]) -> Iterator[tuple]:
-        active: list[tuple[str, int, Rule]] = []
-        following = 0
-        for *row, key in rows:
-            while following < len(listed) and listed[following][0] <= key:
-                start = listed[following][0]
-                while active and not start.startswith(active[-1][0]):
-                    active.pop()
-                active.append(listed[following])
-                following += 1
-            while active and not key.startswith(active[-1][0]):
+        active: list[HostRules] = []
+        for _, key, page, rule in rows:
+            while active and not key.startswith(active[-1].key):
                 active.pop()
-            path = row[width - 1]
-            fits = [(len(r.host) + len(r.path), len(r.host), -at, r) for _, at, r in active if path.startswith(r.path)]
-            best = max(fits)[-1] if fits else None
-            yield (*row, best and best.host + best.path, best.verdict if best else default)
-
-    # The path and the whole url follow the key, so that one busy host is spread over partitions.
-    dealt = keyed.repartitionByRange("_key", "path", F.xxhash64("url", *([] if "page_id" not in urls.columns else ["page_id"])))
+            if rule:
+                if not active or active[-1].key != key:
+                    active.append(HostRules(key, rule["host"]))
+                active[-1].add(rule["path"], rule["verdict"])
+                continue
+            fits = [(host, path) for host in active if (path := host.longest(page["path"])) is not None]
+            if fits:
+                host, path = max(fits, key=lambda fit: (len(fit[0].host) + len(fit[1]), len(fit[0].host)))
+                yield (*page.values(), host.host + path, host.verdicts[path])
+            else:
+                yield (*page.values(), None, default)
+
+    dealt = pages.unionByName(listed, allowMissingColumns=True).repartitionById(ranges, "range")
     schema = known.schema.add("rule", "string").add("verdict", "string")
-    return map_rows(dealt.sortWithinPartitions("_key"), sweep, schema)
+    # Nulls sort first: the rules of a host come before the URLs on it.
+    return map_rows(dealt.sortWithinPartitions("key", F.col("page").isNotNull()), sweep, schema)
+
+
+def _bounds(keys: DataFrame, ranges: int) -> list[str]:
+    """The keys that part ``ranges`` ranges with about as many rows each, from a bounded sample."""
+    share = SAMPLE_URLS / max(keys.count(), SAMPLE_URLS)
+    drawn = sorted(key for (key,) in (keys if share == 1 else keys.sample(share, seed=1)).collect())
+    return [drawn[len(drawn) * at // ranges] for at in range(1, ranges)] if drawn else []
+
+
+def _position(bounds: list[str], side: str) -> Callable[..., Column]:
+    """How many of ``bounds`` are below a key (``left``), or not above it (``right``)."""
+    sorted_bounds = np.array(bounds, dtype=object)
+
+    def position(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(sorted_bounds, keys.to_numpy(dtype=object), side=side).astype("int32"))
+
+    return F.pandas_udf(position, "int")

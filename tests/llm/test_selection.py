@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import mixed_sources
 from dnsight.llm.jobs import URL_RULES, quality_scores, table
 from dnsight.llm.mixing import mix
@@ -96,6 +97,25 @@ def test_mixed_sources_repeat_the_documents_of_scarce_languages(spark):
         assert max(copies) - min(copies) <= 1
 
 
+def test_pipeline_of_clashing_columns_and_of_no_rows(spark, tmp_path):
+    text = "The library opened in 1911, and its reading room still keeps the first catalogue. " * 3
+    rows = [(i, f"{text}{i}", "en", "web", "mine", -1, 7, None) for i in range(12)] + [(0, None, None, None, None, None, None, None)]
+    names = "doc_id long, text string, lang string, source string, _row_number string, _copies int, copies int, document string"
+    documents = spark.createDataFrame(rows, names)
+    docs = documents
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == documents.columns
+    got = docs.collect()
+    assert got and {tuple(r) for r in got} <= set(rows)
+    for name, rows_kept in (("some", documents), ("none", documents.limit(0))):
+        rows_kept.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        packed = corpus_pipeline.run(spark, f"{tmp_path}/{name}")
+        assert {"doc_id", "sequence_id", "offset"} <= set(packed.columns)
+    assert packed.count() == 0
+
+
 def test_mixture_of_odd_rows(spark):
     rows = [(1, None, "a"), (1, None, "a"), (None, "some words", None), (2, "", "b"), (3, "x " * 50_000, "b")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -160,3 +180,25 @@ def test_url_rules_match_trying_each(spark):
     assert got == {i: plain_verdict(url, rules) for i, url, _ in rows}
     assert judge_urls(pages.limit(0), rules).collect() == []
     assert {r["verdict"] for r in judge_urls(pages, []).collect()} == {"allow"}
+
+
+def test_many_url_rules_as_a_table(spark):
+    rng = random.Random(12)
+
+    def host(most):
+        return ".".join(rng.choice(["a", "b", "ab", "a-b", "é"]) for _ in range(rng.randint(1, most)))
+
+    def path(most):
+        return "/" + "".join(rng.choice("xy/") for _ in range(rng.randint(0, most)))
+
+    named = {(host(3), path(3)): rng.choice(["allow", "block"]) for _ in range(400)}
+    rules = [Rule(*at, verdict) for at, verdict in named.items()]
+    # Listed twice: the block counts. Without a host: fits nothing.
+    listed = [*rules, *(Rule(r.host.upper(), r.path, "allow") for r in rules[:50] if r.host.isascii()), (None, "/", "block"), ("", None, "block")]
+    urls = [f"http://{host(5)}{path(6)}" for _ in range(2000)] + ["http://a.b/x"] * 1500 + [None] * 500
+    pages = spark.createDataFrame(list(enumerate(urls)), "key long, url string")
+    table = spark.createDataFrame(listed, "host string, path string, verdict string")
+    got = {r["key"]: tuple(r[c] for c in ("host", "path", "rule", "verdict")) for r in judge_urls(pages, table, "none").collect()}
+    for i, url in enumerate(urls):
+        *found, rule, verdict = plain_verdict(url, rules)
+        assert got[i] == (*found, rule, verdict if rule else "none")
