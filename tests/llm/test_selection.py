@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import mixed_sources
+from dnsight.llm import vector_search
 from dnsight.llm.jobs import URL_RULES, quality_scores, table
 from dnsight.llm.mixing import mix
 from dnsight.llm.quality import fit, learned_features, passage_features, score_quality, train, with_good_quality
@@ -125,7 +126,11 @@ def test_mixture_of_odd_rows(spark):
     assert mix(documents.limit(0), {"source": F.col("source")}).collect() == []
 
 
-def test_nearest_neighbours_match_brute_force(spark):
+@pytest.mark.parametrize("large_leaf", [vector_search.LARGE_LEAF, 60])
+def test_nearest_neighbours_match_brute_force(spark, monkeypatch, large_leaf):
+    monkeypatch.setattr(vector_search, "LARGE_LEAF", large_leaf)
+    monkeypatch.setattr(vector_search, "LEAF_SAMPLE", min(large_leaf // 3, vector_search.LEAF_SAMPLE))
+    monkeypatch.setattr(vector_search, "SAMPLE_VECTORS", 5 * large_leaf)
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(12, 8))
     vectors = [centres[i % 12] + 0.2 * rng.normal(size=8) for i in range(1500)] + [centres[0]] * 400
@@ -148,6 +153,20 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert hits >= 0.9 * 5 * len(got)
 
 
+def test_split_leaves_lead_to_each_vector():
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(3000, 6))
+    tree, leaves = vector_search.build_tree(vectors[:300], 50)
+    inside = [np.array([tree.leaf(v) for v in vectors]) == leaf for leaf in range(leaves)]
+    parts = {leaf: vector_search.build_tree(vectors[inside[leaf]], 50) for leaf in range(0, leaves, 2)}
+    split = vector_search.split_leaves(tree, {leaf: part for leaf, (part, _) in parts.items()})
+    numbers = list(split.leaves(vectors[0]))
+    assert sorted(numbers) == list(range(leaves - len(parts) + sum(n for _, n in parts.values())))
+    found = np.array([split.leaf(v) for v in vectors])
+    for leaf in range(leaves):
+        assert len(set(found[inside[leaf]])) == (parts[leaf][1] if leaf in parts else 1)
+
+
 def test_few_or_no_vectors(spark):
     kind = "vec_id long, embedding array<double>"
     two = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, None)], kind)
