@@ -155,13 +155,21 @@ def audit_constraints(logs: DataFrame, status: DataFrame, devices: DataFrame) ->
     except the NULL-id rules.
     """
     ids = status.select("status_id").where(F.col("status_id").isNotNull()).distinct()
-    unknown = logs.where(F.col("status").isNotNull()).join(
-        F.broadcast(ids), logs["status"] == ids["status_id"], "left_anti"
+    unknown = F.col("status").isNotNull() & F.col("status_id").isNull()
+    # The logs are read once: all their rules are counted by id first.
+    by_id = (
+        logs.join(F.broadcast(ids), logs["status"] == ids["status_id"], "left")
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(unknown).alias("unknown"))
     )
+    found = {
+        "logs_id_null": F.sum(F.when(F.col("id").isNull(), F.col("n"))),
+        "logs_id_repeated": F.count_if(F.col("id").isNotNull() & (F.col("n") > 1)),
+        "logs_status_unknown": F.sum("unknown"),
+    }
+    counts = by_id.agg(*(F.coalesce(count, F.lit(0)).alias(rule) for rule, count in found.items()))
     rules = [
-        _violations("logs_id_null", logs.agg(F.count_if(F.col("id").isNull()).alias("v"))),
-        _violations("logs_id_repeated", _repeated(logs, ["id"])),
-        _violations("logs_status_unknown", unknown.agg(F.count(F.lit(1)).alias("v"))),
+        counts.unpivot([], list(found), "rule", "violations"),
         _violations("status_id_null", status.agg(F.count_if(F.col("status_id").isNull()).alias("v"))),
         _violations("status_id_repeated", _repeated(status, ["status_id"])),
         _violations("devices_id_null", devices.agg(F.count_if(F.col("id").isNull()).alias("v"))),
