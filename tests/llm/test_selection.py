@@ -221,3 +221,12 @@ def test_many_url_rules_as_a_table(spark):
     for i, url in enumerate(urls):
         *found, rule, verdict = plain_verdict(url, rules)
         assert got[i] == (*found, rule, verdict if rule else "none")
+
+
+def test_sample_is_drawn_from_few_rows_of_all_partitions(spark):
+    vectors = spark.range(20_000, numPartitions=50).select(F.col("id").alias("vec_id"))
+    by_hash = F.xxhash64("vec_id")
+    drawn = vector_search._drawn(vectors, 20_000, 500)
+    assert 500 <= drawn.count() <= 1_500
+    assert drawn.orderBy(by_hash).limit(500).collect() == vectors.orderBy(by_hash).limit(500).collect()
+    assert vector_search._drawn(vectors, 20_000, 20_000).count() == 20_000
