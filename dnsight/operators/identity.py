@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from dnsight.functions import timeutil as tu
@@ -10,6 +12,8 @@ from dnsight.functions.domains import ascii_lower, clean_domain
 from dnsight.operators.enrich import distinct_logs
 
 _DAY = 86400
+#: Domains that the clients of a block hold together, on average at most.
+BLOCK_DOMAINS = 2_000_000
 
 
 def sighting_spans(observations: DataFrame, devices: DataFrame) -> DataFrame:
@@ -64,20 +68,35 @@ def attributed_queries(
     )
 
 
-def _prefix(place: Column, size: Column, floor: Column) -> Column:
-    """Whether a set must show a common member by this place to reach the similarity ``floor``."""
-    return place <= size - F.ceil(floor * size - 1e-9) + 1
+def _best_matches(ours: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
+    """For each client of ``ours`` the one of ``theirs`` whose set of domains is most like its own."""
+    theirs = theirs.sort_values("client", ignore_index=True)
+    names, sizes = theirs["client"], theirs["size"].to_numpy()
+    found = []
+    if len(ours) and len(theirs):
+        domains = np.concatenate(theirs["domains"].to_list())
+        by_domain = np.argsort(domains, kind="stable")
+        holders = np.repeat(np.arange(len(theirs)), theirs["domains"].map(len))[by_domain]
+        domains = domains[by_domain]
+        for client, size, own in zip(ours["client"], ours["size"], ours["domains"]):
+            spans = zip(np.searchsorted(domains, own, "left"), np.searchsorted(domains, own, "right"))
+            shared = np.bincount(np.concatenate([holders[start:end] for start, end in spans]), minlength=len(theirs))
+            similarity = shared / (size + sizes - shared)
+            alike = np.flatnonzero(similarity == similarity.max())
+            # Of equal ones the first has the smallest name.
+            best = alike[np.argmax(shared[alike])]
+            if shared[best]:
+                found.append((client, names[best], shared[best], similarity[best]))
+    return pd.DataFrame(found, columns=["client", "match_client", "shared_domains", "similarity"])
 
 
 def identify_clients(logs: DataFrame, devices: DataFrame) -> DataFrame:
     """For each client without a name, the named one whose set of domains is most like its own.
 
     Similarity is the number of domains that both asked for, over those that either did.
-    The search is exact without comparing all pairs. Domains are put in one order, from
-    those that few clients could share to those that all do. A first match through
-    one named client for each domain gives a similarity to beat. To reach it, two sets
-    must have a domain in common early in that order, so only the first domains of
-    each set are looked up, and names that everyone asks for bring few clients together.
+    The search is exact. Each client's domains are gathered as numbers, and blocks of
+    unnamed clients meet blocks of named ones. A task counts what two blocks share and
+    keeps the best match of each client, so no table of pairs is ever written.
     """
     named = devices.where("friendly_name is not null").groupBy(F.col("ip").alias("client")).agg(
         F.min_by(F.struct("friendly_name", "device_type"), "id").alias("device")
@@ -86,47 +105,45 @@ def identify_clients(logs: DataFrame, devices: DataFrame) -> DataFrame:
         logs.where("client is not null and domain is not null")
         .select("client", ascii_lower(clean_domain("domain")).alias("domain"))
         .distinct()
-        .join(named, "client", "left")
+        .join(named.select("client", F.lit(True).alias("named")), "client", "left")
+        .withColumn("named", F.col("named").isNotNull())
     )
-    known = F.col("device").isNotNull()
-    holders = asked.groupBy("domain").agg((F.count_if(known) * F.count_if(~known)).alias("holders"))
-    of_client = Window.partitionBy("client")
-    sets = (
-        asked.join(holders, "domain")
-        .withColumn("place", F.row_number().over(of_client.orderBy("holders", "domain")))
-        .withColumn("size", F.count(F.lit(1)).over(of_client))
+    # Domains that only one side asks for count in the sizes alone.
+    numbers = (
+        asked.groupBy("domain").agg(F.min("named").alias("all_named"), F.max("named").alias("any_named"))
+        .where("any_named and not all_named")
+        .select("domain", F.monotonically_increasing_id().alias("number"))
         .checkpoint()
     )
-    clients = sets.where(~known).groupBy("client").agg(F.first("size").alias("num_domains"))
-    ours = sets.where(~known & (F.col("holders") > 0)).select("client", "domain", "place", "size")
-    theirs = sets.where(known & (F.col("holders") > 0)).select(
-        F.col("client").alias("match_client"), "domain", F.col("place").alias("match_place"), F.col("size").alias("match_size")
+    sets = (
+        asked.join(numbers, "domain", "left")
+        .groupBy("client", "named")
+        .agg(F.count(F.lit(1)).alias("size"), F.collect_list("number").alias("domains"))
+        .checkpoint()
     )
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        either = F.first("size") + F.first("match_size") - F.count(F.lit(1))
-        return (
-            pairs.select("client", "match_client").distinct()
-            .join(ours, "client")
-            .join(theirs, ["match_client", "domain"])
-            .groupBy("client", "match_client")
-            .agg(F.count(F.lit(1)).alias("shared_domains"), (F.count(F.lit(1)) / either).alias("similarity"))
+    held = {r.named: r.held for r in sets.groupBy("named").agg(F.sum(F.size("domains")).alias("held")).collect()}
+    blocks = max(2 * logs.sparkSession.sparkContext.defaultParallelism, held.get(False, 0) // BLOCK_DOMAINS)
+    match_blocks = 1 + held.get(True, 0) // BLOCK_DOMAINS
+
+    def dealt(named: bool) -> GroupedData:
+        """Clients of one side, each for all blocks of the other."""
+        own = lambda count: F.pmod(F.xxhash64("client"), F.lit(count)).cast("int")
+        every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+        rows = sets.where((F.col("named") == named) & (F.size("domains") > 0)).select(
+            "client", "size", "domains",
+            (every(blocks) if named else own(blocks)).alias("block"),
+            (own(match_blocks) if named else every(match_blocks)).alias("match_block"),
         )
+        return rows.repartition(blocks * match_blocks, "block", "match_block").groupBy("block", "match_block")
 
-    smallest = theirs.groupBy("domain").agg(F.min_by("match_client", F.struct("match_size", "match_client")).alias("match_client"))
-    floors = compared(ours.join(smallest, "domain")).groupBy("client").agg(F.max("similarity").alias("floor"))
-    floor = F.col("floor")
-    pairs = (
-        ours.join(floors, "client")
-        .where(_prefix(F.col("place"), F.col("size"), floor))
-        .join(theirs, "domain")
-        .where(_prefix(F.col("match_place"), F.col("match_size"), floor))
-        .where(F.least("size", "match_size") >= floor * F.greatest("size", "match_size") - 1e-9)
+    matches = dealt(False).cogroup(dealt(True)).applyInPandas(
+        _best_matches, "client string, match_client string, shared_domains long, similarity double"
     )
     order = F.struct(-F.col("similarity"), -F.col("shared_domains"), F.col("match_client"))
-    best = compared(pairs).groupBy("client").agg(
+    best = matches.groupBy("client").agg(
         F.min_by(F.struct("match_client", "shared_domains", "similarity"), order).alias("best")
     ).select("client", "best.*")
+    clients = sets.where(~F.col("named")).select("client", F.col("size").alias("num_domains"))
     names = named.select(F.col("client").alias("match_client"), "device")
     return clients.join(best, "client", "left").join(names, "match_client", "left").select(
         "client", "num_domains", "match_client", F.col("device.friendly_name").alias("match_name"),
