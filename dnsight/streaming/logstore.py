@@ -38,10 +38,10 @@ def with_log_date(logs: DataFrame) -> DataFrame:
     return logs.withColumn(DATE, tu.utc_date("timestamp"))
 
 
-def _append(rows: DataFrame, store: str, batch_id: int | None) -> None:
-    """Write ``rows`` and make them visible together."""
+def _append(rows: DataFrame, store: str, batch_id: int | None, earlier: DataFrame | None = None) -> None:
+    """Write ``rows`` and make them visible together, but for those whose ids ``earlier`` holds."""
     spark = rows.sparkSession
-    tagged = clustered_for_write(rows).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    tagged = clustered_for_write(rows, earlier).withColumn(BATCH, F.lit(batch_id).cast("long"))
     part = committed.write_part(tagged.select(*STORE_SCHEMA.fieldNames()), store, by=DATE)
     if part.subfolders:
         committed.commit(spark, store, [*committed.parts(spark, store), part])
@@ -86,16 +86,23 @@ def batch_dates(rows: DataFrame) -> list:
     return [r[0] for r in rows.select(DATE).distinct().collect()]
 
 
-def clustered_for_write(rows: DataFrame) -> DataFrame:
-    """Rows range-partitioned on ``(log_date, id)``, each id once.
+def clustered_for_write(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Rows range-partitioned on ``(log_date, id)``, each id once and none that ``earlier`` holds.
 
     Every task then holds a contiguous run of dates, so a load spanning
     many days writes about one file per task and date boundary instead of
     one per task and date, and a day holding most rows is split over many
     tasks by the sampled range bounds. Deduplicating on the same keys
     reuses that partitioning and leaves rows sorted by date for the writer.
+    The ids of ``earlier`` take the same way, so whole rows are shuffled once.
     """
-    return rows.repartitionByRange(DATE, "id").dropDuplicates([DATE, "id"])
+    if earlier is None:
+        return rows.repartitionByRange(DATE, "id").dropDuplicates([DATE, "id"])
+    stored = earlier.select(DATE, "id", F.lit(True).alias("stored"))
+    both = rows.withColumn("stored", F.lit(False)).unionByName(stored, allowMissingColumns=True)
+    others = [F.first(name).alias(name) for name in rows.columns if name not in (DATE, "id")]
+    once = both.repartitionByRange(DATE, "id").groupBy(DATE, "id").agg(F.max("stored").alias("stored"), *others)
+    return once.where(~F.col("stored")).select(*rows.columns)
 
 
 def append_new_ids(batch: DataFrame, store: str, batch_id: int | None = None) -> list:
@@ -112,11 +119,9 @@ def append_new_ids(batch: DataFrame, store: str, batch_id: int | None = None) ->
     stored = read_store(spark, store, with_batch=True).where(F.col(DATE).isin(dates))
     earlier = stored.select(DATE, "id")
     # Copies of an id share a date, so (date, id) identifies a stored id and
-    # the anti-join reads only the partitions of the batch's dates. When
-    # those dates hold nothing yet (a first load of new days) it is skipped.
-    if earlier.limit(1).count():
-        rows = rows.join(earlier, [DATE, "id"], "left_anti")
-    _append(rows, store, batch_id)
+    # only the partitions of the batch's dates are read. When those dates
+    # hold nothing yet (a first load of new days) there is nothing to compare.
+    _append(rows, store, batch_id, earlier if earlier.limit(1).count() else None)
     return dates
 
 

@@ -51,6 +51,28 @@ def test_a_batch_that_was_cut_off_is_stored_once_when_it_runs_again(spark, logs,
     assert ids(batch_rows(spark, store, dates, 7)) == ids(logs.where("id % 3 != 0").select("id").distinct())
 
 
+@pytest.fixture
+def shuffles(spark, monkeypatch):
+    """How often the rows of each written part are shuffled, where no table is small enough to broadcast."""
+    write, counts = committed.write_part, []
+    plan = lambda rows: rows._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(
+        committed, "write_part", lambda rows, *a, **b: counts.append(plan(rows).count("Exchange ")) or write(rows, *a, **b)
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield counts
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_an_overlapping_batch_shuffles_its_rows_once(spark, logs, shuffles):
+    store = f"{run_dir(spark, 'overlap')}/logs"
+    create_store(spark, store, logs.where("id % 3 = 0"))
+    append_new_ids(logs, store)
+    assert shuffles == [1, 1]
+    assert ids(read_store(spark, store)) == ids(logs.select("id").distinct())
+
+
 def test_a_list_that_was_cut_short_is_not_read(spark):
     table = f"{run_dir(spark, 'short')}/t"
     part = committed.write_part(spark.range(5), table)
