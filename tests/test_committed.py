@@ -73,6 +73,12 @@ def test_an_overlapping_batch_shuffles_its_rows_once(spark, logs, shuffles):
     assert ids(read_store(spark, store)) == ids(logs.select("id").distinct())
 
 
+def test_loads_and_their_merge_shuffle_each_row_once(spark, small_dir, shuffles):
+    dates = maintenance.compact_log_store(spark, small_dir, loads=3).collect()
+    assert shuffles == [1, 1, 1, 1]
+    assert sum(date.num_rows for date in dates) == common.logs(spark, small_dir).select("id").distinct().count()
+
+
 def test_a_list_that_was_cut_short_is_not_read(spark):
     table = f"{run_dir(spark, 'short')}/t"
     part = committed.write_part(spark.range(5), table)
