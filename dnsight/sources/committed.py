@@ -15,15 +15,19 @@ import json
 import math
 import uuid
 from collections.abc import Callable, Sequence
+from multiprocessing.pool import ThreadPool
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Parts of one level that are merged into a part of the next.
 MERGED_AT_ONCE = 8
 
+#: Partition folders that are compacted at the same time.
+FOLDERS_AT_ONCE = 32
+
 
 class Part(NamedTuple):
     """One load's files: the batches in it, how often it was merged, and its subfolders that count.
@@ -157,13 +161,17 @@ def data_files(spark: SparkSession, table: str) -> dict[str, list[int]]:
 def compact(spark: SparkSession, table: str, schema: T.StructType, by: str, order: Sequence[str], target_bytes: int) -> None:
     """Rewrite each partition folder that lies in more files than its bytes need.
 
-    Rows are dealt over as many files as ``target_bytes`` asks for, so a folder
-    that holds most rows is rewritten by many tasks. Nothing changes for readers
+    The rows of a folder already lie together, so each is merged by a job of its own
+    that reads its files straight into as many tasks as ``target_bytes`` asks for, and
+    no row is shuffled. Several such jobs run at a time. Nothing changes for readers
     until the commit. A folder that was rewritten stays as it is until rows are added.
     """
     of_table = parts(spark, table)
     files = data_files(spark, table)
-    loads = {name: [part for part in of_table if name in part.subfolders] for name in files}
+    loads: dict[str, list[Part]] = {name: [] for name in files}
+    for part in of_table:
+        for name in part.subfolders:
+            loads[name].append(part)
     needed = {name: math.ceil(sum(sizes) / target_bytes) for name, sizes in files.items()}
     chosen = {
         name for name, sizes in files.items()
@@ -171,14 +179,14 @@ def compact(spark: SparkSession, table: str, schema: T.StructType, by: str, orde
     }
     if not chosen:
         return
-    sources = [part._replace(subfolders=tuple(n for n in part.subfolders if n in chosen)) for part in of_table]
-    large = F.create_map(*(F.lit(x) for name in sorted(chosen) if needed[name] > 1 for x in (name.split("=", 1)[1], needed[name])))
-    number = F.coalesce(large[F.col(by).cast("string")], F.lit(1)) if any(needed[n] > 1 for n in chosen) else F.lit(1)
-    rows = (
-        read_parts(spark, table, schema, sources)
-        .repartition(by, F.pmod(F.xxhash64(*order), number))
-        .sortWithinPartitions(by, *order)
-    )
-    merged = write_part(rows, table, level=1, by=by)
+
+    @inheritable_thread_target(spark)
+    def merge(name: str) -> Part:
+        sources = [part._replace(subfolders=(name,)) for part in loads[name]]
+        rows = read_parts(spark, table, schema, sources).coalesce(needed[name])
+        return write_part(rows.sortWithinPartitions(by, *order), table, level=1, by=by)
+
+    with ThreadPool(min(len(chosen), FOLDERS_AT_ONCE)) as pool:
+        merged = pool.map(merge, sorted(chosen, key=lambda name: -sum(files[name])), chunksize=1)
     kept = (part._replace(subfolders=tuple(n for n in part.subfolders if n not in chosen)) for part in of_table)
-    commit(spark, table, [*(part for part in kept if part.subfolders), merged])
+    commit(spark, table, [*(part for part in kept if part.subfolders), *merged])

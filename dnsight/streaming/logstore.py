@@ -95,14 +95,17 @@ def clustered_for_write(rows: DataFrame, earlier: DataFrame | None = None) -> Da
     tasks by the sampled range bounds. Deduplicating on the same keys
     reuses that partitioning and leaves rows sorted by date for the writer.
     The ids of ``earlier`` take the same way, so whole rows are shuffled once.
+    The other columns travel as one, which an id of ``earlier`` leaves empty: a
+    large store then adds little to what a task has to sort.
     """
     if earlier is None:
         return rows.repartitionByRange(DATE, "id").dropDuplicates([DATE, "id"])
-    stored = earlier.select(DATE, "id", F.lit(True).alias("stored"))
-    both = rows.withColumn("stored", F.lit(False)).unionByName(stored, allowMissingColumns=True)
-    others = [F.first(name).alias(name) for name in rows.columns if name not in (DATE, "id")]
-    once = both.repartitionByRange(DATE, "id").groupBy(DATE, "id").agg(F.max("stored").alias("stored"), *others)
-    return once.where(~F.col("stored")).select(*rows.columns)
+    others = [name for name in rows.columns if name not in (DATE, "id")]
+    both = rows.select(DATE, "id", F.struct(*others).alias("row")).unionByName(earlier.select(DATE, "id"), allowMissingColumns=True)
+    once = both.repartitionByRange(DATE, "id").groupBy(DATE, "id").agg(
+        F.first("row").alias("row"), F.bool_or(F.col("row").isNull()).alias("stored")
+    )
+    return once.where(~F.col("stored")).select(DATE, "id", "row.*").select(*rows.columns)
 
 
 def append_new_ids(batch: DataFrame, store: str, batch_id: int | None = None) -> list:

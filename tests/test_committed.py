@@ -75,10 +75,24 @@ def test_an_overlapping_batch_shuffles_its_rows_once(spark, logs, shuffles):
 
 def test_loads_and_their_merge_shuffle_each_row_once(spark, small_dir, shuffles):
     dates = maintenance.compact_log_store(spark, small_dir, loads=3).collect()
-    assert shuffles == [1, 1, 1, 1]
+    assert shuffles == [1, 1, 1] + [0] * sum(date.files_before > 1 for date in dates)
     assert sum(date.num_rows for date in dates) == common.logs(spark, small_dir).select("id").distinct().count()
 
 
+def test_a_merge_shuffles_no_row_and_leaves_each_date_in_client_order(spark, logs, shuffles):
+    store = f"{run_dir(spark, 'merge')}/logs"
+    create_store(spark, store)
+    for load in range(3):
+        append_new_ids(logs.where(F.col("id") % 3 == load), store)
+    shuffles.clear()
+    compact_store(spark, store)
+    dates = committed.data_files(spark, store)
+    assert shuffles == [0] * len(dates) and len(dates) > 1
+    for name in dates:
+        found = read_store(spark, store).where(F.col("log_date") == name.split("=")[1]).select("client", "id").collect()
+        assert found and found == sorted(found, key=lambda row: (row.client is not None, row.client or "", row.id))
+
+
 def test_a_list_that_was_cut_short_is_not_read(spark):
     table = f"{run_dir(spark, 'short')}/t"
     part = committed.write_part(spark.range(5), table)
